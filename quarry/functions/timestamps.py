@@ -21,8 +21,8 @@ def parse_mdy_time(c: Column | str) -> Column:
     result does not depend on the session time zone.
     """
     c = _col(c)
-    parts = [F.regexp_extract(c, MDY_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
+    pieces = F.split(c, "[/ :]", -1)
+    month, day, year, hour, minute, second = [F.get(pieces, i).try_cast("int") for i in range(6)]
     ts = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
     ok = c.rlike(MDY_TIME_PATTERN) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(ok, ts)
