@@ -53,12 +53,12 @@ def keep_listed_terms(counts: DataFrame, words: DataFrame, term_col: str = "term
     The planner broadcasts the list when its estimated size is under the
     broadcast threshold and falls back to a shuffle join otherwise.
     """
-    return counts.join(words.withColumnRenamed("word", term_col), term_col, "left_semi")
+    return counts.join(words.withColumnRenamed("word", term_col), term_col, "left_semi").select(*counts.columns)
 
 
 def remove_stopwords(counts: DataFrame, words: DataFrame, term_col: str = "term") -> DataFrame:
     """Rows whose term is not in the word list (anti join)."""
-    return counts.join(words.withColumnRenamed("word", term_col), term_col, "left_anti")
+    return counts.join(words.withColumnRenamed("word", term_col), term_col, "left_anti").select(*counts.columns)
 
 
 def inverted_index(counts: DataFrame, key_col: str = "path", term_col: str = "term") -> DataFrame:
