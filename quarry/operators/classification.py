@@ -11,6 +11,7 @@ bucket, so their size is fixed by the feature count) stay on the driver.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -18,15 +19,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _weights_literal(w: np.ndarray) -> Column:
-    return F.lit([float(x) for x in w])
+def _weights_literal(w) -> tuple[Column, str]:
+    """The weights as one array literal and the type to sum them in.
 
-
-def margin_expr(buckets_col: str, weights: np.ndarray) -> Column:
-    """``w . x`` for a row whose features are its token bucket array."""
-    w = _weights_literal(weights)
-    return F.aggregate(F.col(buckets_col), F.lit(0.0),
-                       lambda acc, b: acc + F.element_at(w, b + 1))
+    Exact ``Decimal`` weights stay decimal, so margins that should be exactly
+    zero are; float weights are doubles.  An array literal is shared by all
+    rows and does not change the generated code when the weights change.
+    """
+    values = list(w)
+    if values and all(isinstance(x, Decimal) for x in values):
+        scale = max(0, max(-x.as_tuple().exponent for x in values))
+        elem, acc = f"decimal(18,{scale})", f"decimal(38,{scale})"
+        text = ",".join(str(x) for x in values)
+    else:
+        elem = acc = "double"
+        text = ",".join(repr(float(x)) for x in values)
+    # One string literal split and cast in the JVM: a single call from Python
+    # however many weights there are, folded to a constant by the optimizer.
+    return F.split(F.lit(text), ",").cast(f"array<{elem}>"), acc
+
+
+def _fold_margin(buckets_col: str, weights) -> Column:
+    """Sum of the weights of every token's bucket, in the weights' own type."""
+    w, acc_type = _weights_literal(weights)
+    return F.aggregate(F.col(buckets_col), F.lit(0).cast(acc_type),
+                       lambda acc, b: (acc + F.element_at(w, b + 1)).cast(acc_type))
+
+
+def margin_expr(buckets_col: str, weights) -> Column:
+    """``w . x`` for a row whose features are its token bucket array.
+
+    Summing the weight of every token's bucket equals the dot product with the
+    per-bucket counts, and needs no shuffle.
+    """
+    return _fold_margin(buckets_col, weights).cast("double")
 
 
 def logreg_gd_fit(train: DataFrame, num_features: int = 1000, iterations: int = 100,
@@ -70,15 +96,15 @@ def logreg_gd_fit(train: DataFrame, num_features: int = 1000, iterations: int =
         data.unpersist()
 
 
-def logreg_predict(df: DataFrame, weights: np.ndarray, buckets_col: str = "buckets") -> DataFrame:
+def logreg_predict(df: DataFrame, weights, buckets_col: str = "buckets") -> DataFrame:
     """Add ``margin`` and ``prediction`` (1.0 when the margin is positive).
 
     sigmoid(m) > 0.5 exactly when m > 0.  A row without tokens has margin 0
     and is predicted 0.
     """
-    m = margin_expr(buckets_col, weights)
-    return (df.withColumn("margin", m)
-            .withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)))
+    exact = _fold_margin(buckets_col, weights)
+    return (df.withColumn("margin", exact.cast("double"))
+            .withColumn("prediction", F.when(exact > 0, 1.0).otherwise(0.0)))
 
 
 def accuracy(scored: DataFrame, denominator: int | None = None,
