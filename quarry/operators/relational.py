@@ -86,3 +86,40 @@ def latest_by(df: DataFrame, keys: list[str], order: list[Column | str], values:
 def build_lookup(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
     """Key to value, the row with the largest ``order`` winning (null values too)."""
     return df.groupBy(key).agg(F.max_by(F.col(value), F.col(order)).alias(value))
+
+
+def split_fields(df: DataFrame, col: str, sep: str, out_col: str = "fields") -> DataFrame:
+    """Add the ``String.split`` fields of a line (trailing empty fields dropped)."""
+    from quarry.functions.strings import java_split
+
+    return df.withColumn(out_col, java_split(F.col(col), sep))
+
+
+def cast_fields(df: DataFrame, types: dict[str, str], strict: bool = True) -> DataFrame:
+    """Cast string columns to the given types.
+
+    Strict casts follow ANSI rules, so one bad value fails the job with the
+    offending text in the error; otherwise bad values become null
+    (``try_cast``) for the caller to quarantine.
+    """
+    out = df
+    for name, dtype in types.items():
+        c = F.col(name)
+        out = out.withColumn(name, c.cast(dtype) if strict else c.try_cast(dtype))
+    return out
+
+
+def parse_timestamps(df: DataFrame, col: str, strict: bool = True, out_col: str | None = None) -> DataFrame:
+    """Parse ``M/d/yyyy H:m:s`` text to timestamps (UTC); empty text gives null.
+
+    A non-empty value that is not a real date and time fails the job when
+    ``strict`` and becomes null otherwise.
+    """
+    from quarry.functions.timestamps import parse_mdy_time
+
+    text = F.col(col)
+    ts = parse_mdy_time(text)
+    bad = text.isNotNull() & (text != "") & ts.isNull()
+    if strict:
+        ts = F.when(bad, F.raise_error(F.concat(F.lit("unreadable time: "), text))).otherwise(ts)
+    return df.withColumn(out_col or col, F.when(text != "", ts))

@@ -114,3 +114,10 @@ def file_stats(files: DataFrame) -> DataFrame:
     text = F.col("text")
     lines = F.regexp_count(text, F.lit("\n")) + F.when(text.endswith("\n"), 0).otherwise(1)
     return files.select("path", lines.cast("long").alias("lines"), F.length(text).cast("long").alias("chars"))
+
+
+def normalize_text(df: DataFrame, col: str, out_col: str | None = None) -> DataFrame:
+    """Blank punctuation and the suffixes 's, ly, ed, ing, ness (before a space) in one pass."""
+    from quarry.functions.strings import TERM_NOISE_PATTERN
+
+    return df.withColumn(out_col or col, F.regexp_replace(F.col(col), TERM_NOISE_PATTERN, " "))

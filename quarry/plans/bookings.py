@@ -241,3 +241,7 @@ SELECT c.file_name, count(*) AS lines,
 FROM checked c JOIN firsts USING (line)
 GROUP BY c.file_name
 """
+
+DESTINATION_COUNTS_SQL = _BOOKING_FIELDS_SQL + """
+SELECT fields[3] AS tolocation, count(*) AS bookings FROM f WHERE len(fields) = 17 GROUP BY 1
+"""

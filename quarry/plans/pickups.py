@@ -383,3 +383,13 @@ SELECT cluster, count(*) AS pickups FROM nearest GROUP BY cluster
 PICKUP_SCORED_EXPORT_SQL = _PICKUPS_SQL + _FIXED_CENTRES_SQL + """
 SELECT line_id, pickup_at, lat, lon, base, lat AS f0, lon AS f1, cluster FROM nearest
 """
+
+PICKUP_CLUSTER_COUNTS_ALL_VALID_SQL = _PICKUPS_SQL + """
+, firsts AS (SELECT lat, lon, min(line_id) AS first_id FROM v GROUP BY lat, lon),
+centres AS (SELECT CAST(row_number() OVER (ORDER BY first_id) - 1 AS INTEGER) AS cluster, lat AS clat, lon AS clon
+            FROM (SELECT * FROM firsts ORDER BY first_id LIMIT 20)),
+nearest AS (SELECT DISTINCT ON (line_id) line_id, cluster
+            FROM (SELECT v.line_id, c.cluster, (v.lat - c.clat) ^ 2 + (v.lon - c.clon) ^ 2 AS d2 FROM v, centres c)
+            ORDER BY line_id, d2, cluster)
+SELECT cluster, count(*) AS pickups FROM nearest GROUP BY cluster
+"""

@@ -35,12 +35,13 @@ def build_session(master: str | None = None, app_name: str = "quarry",
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
-    The location is read from the session (``spark.checkpoint.dir`` or the
-    context's checkpoint folder).  Only a local-mode session without one gets
+    The location is read from the session (``spark.checkpoint.dir``, else the
+    context's checkpoint folder), so the same job finds its earlier state
+    after a restart.  Only a local-mode session without one gets
     a fresh temporary folder, because there driver and executors share a disk.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError(
