@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # M/d/yyyy H:m:s with one- or two-digit parts and a four-digit year.
-MDY_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+MDY_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -16,13 +16,14 @@ def _col(c: Column | str) -> Column:
 def parse_mdy_time(c: Column | str) -> Column:
     """Wall-clock ``M/d/yyyy H:m:s`` text to a timestamp read in UTC.
 
-    The whole text must match and name a real date and time: 30 February,
-    month 13, hour 25 or second 60 give null instead of rolling over.  The
-    result does not depend on the session time zone.
+    The whole text must have that shape and name a real date and time:
+    30 February, month 13, hour 25 or second 60 give null instead of rolling
+    over.  An explicit ``+0000`` offset is appended before parsing, so the
+    result does not depend on the session time zone.  Both steps are single
+    compiled expressions (the pattern is prepared once per task), which keeps
+    the cost low even where the optimizer repeats the expression inside a
+    pushed-down filter.
     """
     c = _col(c)
-    pieces = F.split(c, "[/ :]", -1)
-    month, day, year, hour, minute, second = [F.get(pieces, i).try_cast("int") for i in range(6)]
-    ts = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
-    ok = c.rlike(MDY_TIME_PATTERN) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(ok, ts)
+    ts = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("M/d/yyyy H:m:s Z"))
+    return F.when(c.rlike(MDY_TIME_PATTERN), ts)

@@ -68,13 +68,15 @@ def classify_pickups(raw: DataFrame) -> DataFrame:
 def typed_pickups(classified: DataFrame) -> DataFrame:
     """Valid rows, one per ``line_id``, typed.
 
-    Copies are exact, so validity is decided per row first and only the
-    compact typed rows are shuffled for de-duplication.
+    Rows sharing a ``line_id`` are exact copies, so validity is decided per
+    row first and copies collapse with ``distinct`` over the typed columns: a
+    hash aggregate with map-side merging (``dropDuplicates`` would keep the
+    first of each string column, which needs a sort-based aggregate).
     """
     valid = classified.where("valid").select(
         "line_id", "file_name", "pickup_at",
         F.col("la").cast("double").alias("lat"), F.col("lo").cast("double").alias("lon"), "base")
-    return valid.dropDuplicates(["line_id"])
+    return valid.distinct()
 
 
 def valid_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +102,7 @@ def pickup_quarantine(classified: DataFrame) -> DataFrame:
     reason = (F.when(F.col("time_bad"), F.lit("bad_time"))
               .when(~F.col("coords_ok"), F.lit("bad_coordinates")))
     bad = classified.where(~F.col("is_header") & ~F.col("valid"))
-    return bad.select("line_id", "file_name", "raw_time", "la", "lo", "base", reason.alias("reason")
-                      ).dropDuplicates(["line_id"])
+    return bad.select("line_id", "file_name", "raw_time", "la", "lo", "base", reason.alias("reason")).distinct()
 
 
 def run_parse_pickups(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -118,29 +119,27 @@ def pickup_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header rows wherever they occur, one per ``line_id``."""
     raw = read_table(spark, data_dir, "pickups").select("line_id", "file_name", "pickup_at")
     header = F.lower(strip_quotes("pickup_at")) == "date/time"
-    return raw.where(header).select("line_id", "file_name").dropDuplicates(["line_id"])
+    return raw.where(header).select("line_id", "file_name").distinct()
 
 
 def invalid_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose time text is present but not a real date and time."""
     c = classify_pickups(read_table(spark, data_dir, "pickups"))
     bad = c.where(~F.col("is_header") & F.col("time_bad"))
-    return bad.select("line_id", F.col("raw_time").alias("pickup_at")).dropDuplicates(["line_id"])
+    return bad.select("line_id", F.col("raw_time").alias("pickup_at")).distinct()
 
 
 def pickup_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file counts: rows, copies, headers, empty and bad times, bad
     coordinates and valid rows (the last four over distinct non-header lines).
 
-    Copies share a file with their original, so one aggregate per line_id
-    (which also counts the copies) feeds one small per-file aggregate.
+    Copies are exact, so grouping by the line and its flags gives one row
+    per line_id together with its number of copies (a hash aggregate); one
+    small per-file aggregate follows.
     """
     c = classify_pickups(read_table(spark, data_dir, "pickups"))
-    per_line = c.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("n"), F.first("file_name").alias("file_name"),
-        F.first("is_header").alias("is_header"), F.first("time_empty").alias("time_empty"),
-        F.first("time_bad").alias("time_bad"), F.first("coords_ok").alias("coords_ok"),
-        F.first("valid").alias("valid"))
+    per_line = c.groupBy("line_id", "file_name", "is_header", "time_empty", "time_bad", "coords_ok", "valid").agg(
+        F.count(F.lit(1)).alias("n"))
     body = ~F.col("is_header")
     return per_line.groupBy("file_name").agg(
         F.sum("n").alias("rows"),
