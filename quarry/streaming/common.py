@@ -25,10 +25,16 @@ def file_stream(spark: SparkSession, folder: str, glob: str, schema: StructType,
             .parquet(folder))
 
 
-def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The arriving files of one raw table in a data folder."""
-    schema = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet")).schema
-    return file_stream(spark, data_dir, f"{table}.parquet", schema)
+def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The arriving files of one raw table in a landing folder.
+
+    Files named ``<table>*.parquet`` belong to the table (``<table>.parquet``
+    and later deliveries such as ``<table>-0002.parquet``); the schema is
+    taken from the files already there.
+    """
+    glob = f"{table}*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(data_dir).schema
+    return file_stream(spark, data_dir, glob, schema, max_files_per_trigger)
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
