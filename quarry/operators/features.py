@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,19 +56,26 @@ def l2_normalize_rows(counts: DataFrame, key_col: str, value_col: str = "n",
     return counts.withColumn(out_col, F.col(value_col) / norm)
 
 
-def dense_vectors(rows: DataFrame, key_col: str, index_col: str, value_col: str,
-                  size: int, extra: list[str] = (), out_col: str = "features") -> DataFrame:
-    """Pack ``(key, index, value)`` rows into one dense ``Vector`` per key.
+def bucket_count_vectors(df: DataFrame, buckets_col: str = "buckets", out_col: str = "features",
+                         normalize: bool = False) -> tuple[DataFrame, list[int]]:
+    """Sparse count vectors over hash buckets, for ``pyspark.ml`` estimators.
 
-    Width is fixed by ``size`` (the number of hash buckets), so each row's
-    vector is bounded.
+    Each row's bucket numbers are counted by ``CountVectorizer``, whose
+    vocabulary holds only the buckets that occur, so vectors stay sparse and
+    narrow.  Vector columns follow the vocabulary order; the returned list
+    maps each column back to its bucket.  That order is a permutation of the
+    buckets, which leaves Euclidean distances and L2-penalised linear models
+    unchanged.  With ``normalize`` each vector is divided by its Euclidean
+    norm (a row without tokens stays zero).
     """
-    grouped = rows.groupBy(key_col, *extra).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(index_col), F.col(value_col).cast("double"))))
-        .alias("_m"))
-    arr = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                      lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))
-    return grouped.select(key_col, *extra, array_to_vector(arr).alias(out_col))
+    tokens = df.withColumn("_bucket_tokens", F.transform(F.col(buckets_col), lambda b: b.cast("string")))
+    cv = CountVectorizer(inputCol="_bucket_tokens", outputCol="_counts", minDF=1.0).fit(tokens)
+    out = cv.transform(tokens)
+    if normalize:
+        out = Normalizer(inputCol="_counts", outputCol=out_col, p=2.0).transform(out).drop("_counts")
+    else:
+        out = out.withColumnRenamed("_counts", out_col)
+    return out.drop("_bucket_tokens"), [int(t) for t in cv.vocabulary]
 
 
 def assemble_features(df: DataFrame, cols: list[str], out_col: str = "features") -> DataFrame:

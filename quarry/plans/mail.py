@@ -27,7 +27,7 @@ from quarry.operators.classification import (
     logreg_lbfgs_fit,
     logreg_predict,
 )
-from quarry.operators.features import dense_vectors, hashing_tf, token_buckets
+from quarry.operators.features import bucket_count_vectors, hashing_tf, token_buckets
 from quarry.operators.ranking import top_k
 from quarry.operators.relational import filter_correct
 from quarry.operators.sampling import assign_parts
@@ -172,32 +172,28 @@ def spam_predict_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def spam_filter_lbfgs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The same penalised loss minimised by L-BFGS; held-out accuracy.
 
-    Features are dense 1,000-wide count vectors (width fixed by the bucket
-    count).  With ``model_dir`` the fitted model is saved there.
+    Features are sparse bucket count vectors; their column order (the
+    vocabulary of occurring buckets) does not change the fitted predictions.
+    With ``model_dir`` the fitted model is saved there.
     """
-    mails = labelled(with_split(read_table(spark, data_dir, "mail_lines").select("mail_id", "folder", "text")))
-    counts = hashing_tf(mails, "text", "mail_id", NUM_FEATURES, "java")
-    vectors = dense_vectors(counts, "mail_id", "bucket", "n", NUM_FEATURES)
-    data = (mails.select("mail_id", "label", "part").join(vectors, "mail_id", "left")
-            .withColumn("features", F.coalesce("features", _zero_vector())).persist())
+    vectors, _ = bucket_count_vectors(mail_table(spark, data_dir))
+    data = vectors.select("mail_id", "label", "part", "features").persist()
     try:
         model = logreg_lbfgs_fit(data.where(F.col("part") == "train"), reg=0.01)
         if model_dir:
             model.write().overwrite().save(model_dir)
-        scored = model.transform(data.where(F.col("part") == "test").select("mail_id", "label", "features"))
-        result = accuracy(scored).collect()[0]
-        counts_row = data.agg(F.count_if(F.col("part") == "train").alias("train_rows"),
-                              F.count_if(F.col("part") == "test").alias("test_rows")).collect()[0]
+        scored = model.transform(data)
+        test = F.col("part") == "test"
+        result = scored.agg(
+            F.count_if(F.col("part") == "train").alias("train_rows"),
+            F.count_if(test).alias("test_rows"),
+            F.count_if(test & (F.col("prediction") == F.col("label"))).alias("correct")).first()
     finally:
         data.unpersist()
+    accuracy_value = result["correct"] / result["test_rows"] if result["test_rows"] else None
     schema = "train_rows bigint, test_rows bigint, correct bigint, accuracy double"
-    return spark.createDataFrame([(counts_row["train_rows"], counts_row["test_rows"],
-                                   result["correct"], result["accuracy"])], schema)
-
-
-def _zero_vector():
-    from pyspark.ml.functions import array_to_vector
-    return array_to_vector(F.array_repeat(F.lit(0.0), NUM_FEATURES))
+    return spark.createDataFrame([(result["train_rows"], result["test_rows"], result["correct"], accuracy_value)],
+                                 schema)
 
 
 # DuckDB reference SQL over the raw ``mail_lines`` table.

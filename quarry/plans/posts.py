@@ -8,14 +8,13 @@ quoting.  ``date`` is ``M/d/yyyy H:m:s`` wall-clock text read in UTC.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from quarry.functions.strings import csv_fields, strip_quotes
 from quarry.functions.timestamps import parse_mdy_time
-from quarry.operators.features import dense_vectors, hashing_tf, l2_normalize_rows
+from quarry.operators.features import bucket_count_vectors, hashing_tf, l2_normalize_rows, token_buckets
 from quarry.operators.relational import drop_header
 from quarry.operators.sampling import assign_parts
 from quarry.sources.sinks import sink_overwrite
@@ -71,24 +70,26 @@ def post_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return l2_normalize_rows(counts, "line_id").select("line_id", "bucket", "value")
 
 
-def _post_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = parse_posts(spark, data_dir).where(F.col("data").isNotNull()).select("line_id")
+def _post_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
+    """Posts with text, their part and L2-normalised bucket count vectors."""
+    posts = parse_posts(spark, data_dir).where(F.col("data").isNotNull()).select("line_id", "data")
     parts = assign_parts(posts, ["line_id"], [TRAIN_SHARE, 1 - TRAIN_SHARE], ["train", "test"], SPLIT_SEED)
-    vectors = dense_vectors(post_text_features(spark, data_dir), "line_id", "bucket", "value", NUM_FEATURES)
-    zero = array_to_vector(F.array_repeat(F.lit(0.0), NUM_FEATURES))
-    return parts.join(vectors, "line_id", "left").withColumn("features", F.coalesce("features", zero))
+    with_buckets = token_buckets(parts, "data", NUM_FEATURES).select("line_id", "part", "buckets")
+    return bucket_count_vectors(with_buckets, normalize=True)
 
 
 def text_clusters(spark: SparkSession, data_dir: str, centres_dir: str | None = None,
                   scored_dir: str | None = None) -> DataFrame:
     """k-means (k=20, seed 5043) of post features fitted on training posts.
 
-    Clusters are numbered by descending training size (ties by the fitted
-    order); each row has the training and test posts nearest its centre.
-    With ``centres_dir`` / ``scored_dir`` the centres and the scored test
-    posts are saved.
+    Features are the L2-normalised bucket counts of ``post_text_features``
+    as sparse vectors.  Clusters are numbered by descending training size
+    (ties by the fitted order); each row has the training and test posts
+    nearest its centre.  With ``centres_dir`` / ``scored_dir`` the centres
+    (as ``bucket, value`` entries) and the scored test posts are saved.
     """
-    data = _post_vectors(spark, data_dir).persist()
+    vectors, vocabulary = _post_vectors(spark, data_dir)
+    data = vectors.repartition(spark.sparkContext.defaultParallelism).persist()
     try:
         km = KMeans(k=K, seed=SPLIT_SEED, maxIter=MAX_ITER, initSteps=5, featuresCol="features",
                     predictionCol="raw_cluster")
@@ -101,8 +102,9 @@ def text_clusters(spark: SparkSession, data_dir: str, centres_dir: str | None =
         k = len(model.clusterCenters())
         order = sorted(range(k), key=lambda c: (-by_raw.get(c, (0, 0))[0], c))
         if centres_dir:
-            centres = [(new, [float(x) for x in model.clusterCenters()[raw]]) for new, raw in enumerate(order)]
-            sink_overwrite(spark.createDataFrame(centres, "cluster int, center array<double>"), centres_dir)
+            entries = [(new, vocabulary[j], float(v)) for new, raw in enumerate(order)
+                       for j, v in enumerate(model.clusterCenters()[raw]) if v != 0.0]
+            sink_overwrite(spark.createDataFrame(entries, "cluster int, bucket int, value double"), centres_dir)
         if scored_dir:
             renumber = F.element_at(F.array(*[F.lit(order.index(c)) for c in range(k)]), F.col("raw_cluster") + 1)
             sink_overwrite(scored.where(F.col("part") == "test").select("line_id", renumber.alias("cluster")),

@@ -244,18 +244,19 @@ def ratings_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- factor models ------------------------------------------------------------
 
+def _parts(split: DataFrame):
+    cols = [*PAIR, "rating"]
+    return tuple(split.where(F.col("part") == p).select(*cols) for p in ("train", "validation", "test"))
+
+
 def _train_validation(spark: SparkSession, data_dir: str):
-    split = split_ratings(spark, data_dir)
-    train = split.where(F.col("part") == "train").select(*PAIR, "rating")
-    validation = split.where(F.col("part") == "validation").select(*PAIR, "rating")
-    test = split.where(F.col("part") == "test").select(*PAIR, "rating")
-    return train, validation, test
+    return _parts(split_ratings(spark, data_dir))
 
 
-def _grid(spark: SparkSession, data_dir: str):
-    train, validation, test = _train_validation(spark, data_dir)
-    rows, best_model = als_grid_search(train, validation, REFERENCE_GRID, SPLIT_SEED)
-    return rows, best_model, test
+def _grid_on(split: DataFrame):
+    """Run the grid on a persisted split; returns the rows and the best model."""
+    train, validation, _ = _parts(split)
+    return als_grid_search(train, validation, REFERENCE_GRID, SPLIT_SEED)
 
 
 def _grid_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -273,36 +274,52 @@ def _grid_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def rating_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight ALS settings (rank 8/12, reg 1/10, 10/20 iterations) fitted on the
-    training part and scored on validation; the lowest RMSE is flagged best."""
-    rows, _, _ = _grid(spark, data_dir)
+    training part and scored on validation; the lowest RMSE is flagged best.
+
+    The cleaned, split ratings are persisted once for all eight fits.
+    """
+    split = split_ratings(spark, data_dir).persist()
+    try:
+        rows, _ = _grid_on(split)
+    finally:
+        split.unpersist()
     return _grid_frame(spark, rows)
 
 
 def rating_model_test_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out test RMSE of the best grid model."""
-    rows, best_model, test = _grid(spark, data_dir)
-    best = _grid_frame(spark, rows).where("best").first()
-    users, items = factor_tables(best_model) if best_model is not None else (None, None)
-    if best_model is None:
-        scored = test.withColumn("prediction", F.lit(None).cast("double"))
-    else:
-        scored = als_predict(test, users, items, how="left")
-    return rmse(scored).select(
-        F.lit(best["rank"] if best else None).cast("int").alias("rank"),
-        F.lit(best["reg"] if best else None).cast("double").alias("reg"),
-        F.lit(best["max_iter"] if best else None).cast("int").alias("max_iter"),
-        F.col("rows").alias("test"), "scored", "rmse")
+    split = split_ratings(spark, data_dir).persist()
+    try:
+        rows, best_model = _grid_on(split)
+        best = _grid_frame(spark, rows).where("best").first()
+        test = _parts(split)[2]
+        if best_model is None:
+            scored = test.withColumn("prediction", F.lit(None).cast("double"))
+        else:
+            users, items = factor_tables(best_model)
+            scored = als_predict(test, users, items, how="left")
+        result = rmse(scored).first()
+    finally:
+        split.unpersist()
+    schema = "rank int, reg double, max_iter int, test bigint, scored bigint, rmse double"
+    return spark.createDataFrame([(best["rank"] if best else None, best["reg"] if best else None,
+                                   best["max_iter"] if best else None, result["rows"], result["scored"],
+                                   result["rmse"])], schema)
 
 
 def run_rating_model(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The rating model job: grid results and the best model's factors, saved."""
-    rows, best_model, _ = _grid(spark, data_dir)
-    grid = _grid_frame(spark, rows)
-    sink_overwrite(grid, f"{out_dir}/grid")
-    if best_model is not None:
-        users, items = factor_tables(best_model)
-        sink_overwrite(users, f"{out_dir}/best_user_factors")
-        sink_overwrite(items, f"{out_dir}/best_movie_factors")
+    split = split_ratings(spark, data_dir).persist()
+    try:
+        rows, best_model = _grid_on(split)
+        grid = _grid_frame(spark, rows)
+        sink_overwrite(grid, f"{out_dir}/grid")
+        if best_model is not None:
+            users, items = factor_tables(best_model)
+            sink_overwrite(users, f"{out_dir}/best_user_factors")
+            sink_overwrite(items, f"{out_dir}/best_movie_factors")
+    finally:
+        split.unpersist()
     return grid
 
 

@@ -53,7 +53,7 @@ def test_pickup_clusters_laws(spark, sf0001):
 
 def test_text_cluster_sizes_add_up(spark, sf0001):
     got = posts.text_clusters(spark, sf0001).orderBy("cluster").collect()
-    feats = posts._post_vectors(spark, sf0001)
+    feats, _ = posts._post_vectors(spark, sf0001)
     assert sum(r.train_size for r in got) == feats.where("part = 'train'").count()
     assert sum(r.test_size for r in got) == feats.where("part = 'test'").count()
     sizes = [r.train_size for r in got]
