@@ -123,3 +123,15 @@ def parse_timestamps(df: DataFrame, col: str, strict: bool = True, out_col: str
     if strict:
         ts = F.when(bad, F.raise_error(F.concat(F.lit("unreadable time: "), text))).otherwise(ts)
     return df.withColumn(out_col or col, F.when(text != "", ts))
+
+
+def with_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` computed once per row, even for later filters.
+
+    The optimizer substitutes a projected expression into every filter and
+    column that uses it; for an expensive value (a split line, a parsed CSV
+    record) that repeats the work many times per row.  Producing the value
+    from a one-element ``explode`` keeps it in its own plan node, which
+    filters on it cannot be pushed below.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.strings import fill_empty, is_integer_text, is_plain_decimal, java_split
 from quarry.operators.profiling import approx_distinct, field_count_profile
 from quarry.operators.ranking import global_rank, top_k
+from quarry.operators.relational import with_once
 from quarry.sources.sinks import sink_overwrite
 from quarry.sources.tables import read_table
 
@@ -29,8 +30,8 @@ COMPLETE_FIELDS = 17
 
 
 def booking_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the tab-separated fields of ``line``."""
-    return lines.withColumn("fields", java_split(F.col("line"), "\t"))
+    """Add ``fields``, the tab-separated fields of ``line`` (split once per line)."""
+    return with_once(lines, "fields", java_split(F.col("line"), "\t"))
 
 
 def _load(spark: SparkSession, data_dir: str) -> DataFrame:

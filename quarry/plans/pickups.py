@@ -29,6 +29,7 @@ from quarry.operators.clustering import (
 )
 from quarry.operators.profiling import approx_quantiles, describe_numeric
 from quarry.operators.ranking import global_rank, head_rows
+from quarry.operators.relational import with_once
 from quarry.operators.sampling import assign_parts
 from quarry.sources.sinks import sink_csv, sink_overwrite
 from quarry.sources.tables import read_table
@@ -45,7 +46,8 @@ def classify_pickups(raw: DataFrame) -> DataFrame:
     """Per row: cleaned fields, the parsed time and validity flags.
 
     Narrow (no shuffle); adds ``is_header``, ``time_empty``, ``time_bad``,
-    ``coords_ok`` and ``valid``.
+    ``coords_ok`` and ``valid``.  The time is parsed once per row, also for
+    the filters that later use it.
     """
     t = strip_quotes("pickup_at")
     la = F.trim(strip_quotes("lat"))
@@ -53,12 +55,11 @@ def classify_pickups(raw: DataFrame) -> DataFrame:
     df = raw.select(
         "line_id", "file_name", F.col("pickup_at").alias("raw_time"),
         t.alias("t"), la.alias("la"), lo.alias("lo"), strip_quotes("base").alias("base"))
-    ts = parse_mdy_time(F.col("t"))
+    df = with_once(df, "pickup_at", parse_mdy_time(F.col("t")))
     time_empty = F.col("t").isNull() | (F.col("t") == "")
     coords_ok = F.coalesce(is_plain_decimal("la") & is_plain_decimal("lo"), F.lit(False))
     is_header = F.coalesce(F.lower("t") == "date/time", F.lit(False))
-    return (df.withColumn("pickup_at", ts)
-            .withColumn("is_header", is_header)
+    return (df.withColumn("is_header", is_header)
             .withColumn("time_empty", time_empty)
             .withColumn("time_bad", ~time_empty & F.col("pickup_at").isNull())
             .withColumn("coords_ok", coords_ok)

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from quarry.functions.strings import csv_fields, strip_quotes
 from quarry.functions.timestamps import parse_mdy_time
 from quarry.operators.features import bucket_count_vectors, hashing_tf, l2_normalize_rows, token_buckets
-from quarry.operators.relational import drop_header
+from quarry.operators.relational import drop_header, with_once
 from quarry.operators.sampling import assign_parts
 from quarry.sources.sinks import sink_overwrite
 from quarry.sources.tables import read_table
@@ -32,15 +32,15 @@ def classify_posts(lines: DataFrame) -> DataFrame:
     parsed, with ``reason`` set for lines whose time cannot be read."""
     body = drop_header(lines, "line", order_col="line_id", group_col="file_name")
     f = csv_fields(F.col("line"), ["date", "data"])
-    parsed = body.select("line_id", "file_name", "line", f.alias("f"))
+    parsed = with_once(body.select("line_id", "file_name", "line"), "f", f)
     date = strip_quotes(F.col("f.date"))
+    parsed = with_once(parsed, "ts", parse_mdy_time(date))
     empty = date.isNull() | (date == "")
-    ts = parse_mdy_time(date)
     return parsed.select(
         "line_id", "file_name", "line",
-        F.when(~empty, ts).alias("posted_at"),
+        F.when(~empty, F.col("ts")).alias("posted_at"),
         F.col("f.data").alias("data"),
-        F.when(~empty & ts.isNull(), F.lit("bad_time")).alias("reason"))
+        F.when(~empty & F.col("ts").isNull(), F.lit("bad_time")).alias("reason"))
 
 
 def parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:

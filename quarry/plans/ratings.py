@@ -28,7 +28,7 @@ from quarry.operators.recommendation import (
     factor_tables,
     rmse,
 )
-from quarry.operators.relational import build_lookup, drop_header, latest_by
+from quarry.operators.relational import build_lookup, drop_header, latest_by, with_once
 from quarry.operators.sampling import train_validation_test
 from quarry.sources.sinks import sink_overwrite
 from quarry.sources.tables import read_table
@@ -178,7 +178,7 @@ def _catalog_body(lines: DataFrame) -> DataFrame:
 def classify_movie_lines(lines: DataFrame) -> DataFrame:
     """Parse catalog lines honouring quotes; ``reason`` marks lines without an integer id."""
     fields = csv_fields(F.col("line"), ["movie_id", "title"])
-    parsed = _catalog_body(lines).select("line_no", "line", fields.alias("f"))
+    parsed = with_once(_catalog_body(lines).select("line_no", "line"), "f", fields)
     raw_id = F.col("f.movie_id")
     ok = F.coalesce(is_integer_text(raw_id) & raw_id.try_cast("long").isNotNull(), F.lit(False))
     return parsed.select("line_no", "line", raw_id.try_cast("long").alias("movie_id"),
