@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from quarry.session import shared_dir
 
 # Bump when a job's state or output layout changes, so old checkpoints are not reused.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def file_stream(spark: SparkSession, folder: str, glob: str, schema: StructType,
