@@ -2,5 +2,5 @@
 
 Each public job takes ``(spark, data_dir)`` and returns a DataFrame; the
 ``*_SQL`` constants beside them state the same results in DuckDB SQL over
-the raw tables and serve as test references.
+the raw tables and serve as test oracles.
 """

@@ -180,7 +180,7 @@ def approx_distinct_destinations(spark: SparkSession, data_dir: str) -> DataFram
     return approx_distinct(df, {"destinations": "d", "origins": "o"}, rsd=0.01)
 
 
-# DuckDB reference SQL over the raw ``booking_lines`` table.
+# DuckDB SQL stating the same results, over the raw ``booking_lines`` table.
 _BOOKING_FIELDS_SQL = r"""
 WITH f AS (
   SELECT line_id, file_name, line,

@@ -124,7 +124,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFra
     return top_k(totals, [F.col("estimate").desc(), F.col("term").asc()], k).select("term", "estimate")
 
 
-# DuckDB reference SQL over the raw ``corpus_files`` and ``stop_list`` tables.
+# DuckDB SQL stating the same results, over the raw ``corpus_files`` and ``stop_list`` tables.
 _CORPUS_SQL = r"""
 WITH t AS (
   SELECT path, list_filter(regexp_split_to_array(

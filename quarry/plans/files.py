@@ -47,7 +47,7 @@ def run_export_glob(spark: SparkSession, data_dir: str, out_dir: str, unit: str
     return export_file_contents(glob_files(spark, data_dir), out_dir, unit)
 
 
-# DuckDB reference SQL over the raw ``corpus_files`` table.
+# DuckDB SQL stating the same results, over the raw ``corpus_files`` table.
 _GLOB_SQL = r"""
 WITH g AS (SELECT path, text FROM corpus_files WHERE regexp_extract(path, '[^/]*$') LIKE 'a%' AND text <> '')
 """

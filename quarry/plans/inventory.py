@@ -20,6 +20,6 @@ def table_row_counts(spark: SparkSession, data_dir: str, tables: list[str] = RAW
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-# DuckDB reference SQL over the raw tables.
+# DuckDB SQL stating the same results, over the raw tables.
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)

@@ -196,7 +196,7 @@ def spam_filter_lbfgs(spark: SparkSession, data_dir: str, model_dir: str | None
                                  schema)
 
 
-# DuckDB reference SQL over the raw ``mail_lines`` table.
+# DuckDB SQL stating the same results, over the raw ``mail_lines`` table.
 _MAIL_SQL = r"""
 WITH m AS (
   SELECT mail_id, folder, text, CASE WHEN folder = 'spam' THEN 1.0 ELSE 0.0 END AS label,

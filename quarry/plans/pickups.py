@@ -297,7 +297,7 @@ def run_pickup_clusters(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     return clusters
 
 
-# DuckDB reference SQL over the raw ``pickups`` table.
+# DuckDB SQL stating the same results, over the raw ``pickups`` table.
 _PICKUPS_SQL = r"""
 WITH raw AS (
   SELECT line_id, file_name, pickup_at AS raw_time, replace(pickup_at, '"', '') AS t,

@@ -117,7 +117,7 @@ def text_clusters(spark: SparkSession, data_dir: str, centres_dir: str | None =
     return spark.createDataFrame(rows, schema)
 
 
-# DuckDB reference SQL over the raw ``post_lines`` table.
+# DuckDB SQL stating the same results, over the raw ``post_lines`` table.
 _POSTS_SQL = r"""
 WITH heads AS (SELECT file_name, lower(arg_min(line, line_id)) AS h FROM post_lines GROUP BY file_name),
 body AS (SELECT p.line_id, p.line FROM post_lines p JOIN heads USING (file_name) WHERE lower(p.line) <> h),

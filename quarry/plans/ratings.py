@@ -21,7 +21,7 @@ from quarry.functions.strings import csv_fields, is_integer_text, java_split
 from quarry.operators.profiling import approx_distinct, distinct_values
 from quarry.operators.ranking import global_rank, top_k
 from quarry.operators.recommendation import (
-    REFERENCE_GRID,
+    SETTINGS_GRID,
     als_fit,
     als_grid_search,
     als_predict,
@@ -256,7 +256,7 @@ def _train_validation(spark: SparkSession, data_dir: str):
 def _grid_on(split: DataFrame):
     """Run the grid on a persisted split; returns the rows and the best model."""
     train, validation, _ = _parts(split)
-    return als_grid_search(train, validation, REFERENCE_GRID, SPLIT_SEED)
+    return als_grid_search(train, validation, SETTINGS_GRID, SPLIT_SEED)
 
 
 def _grid_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -332,7 +332,7 @@ def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(items.select(F.lit("movie").alias("kind"), "id", "features")))
 
 
-# DuckDB reference SQL over the raw ``ratings`` and ``movie_lines`` tables.
+# DuckDB SQL stating the same results, over the raw ``ratings`` and ``movie_lines`` tables.
 _CLEAN_RATINGS_SQL = """
 WITH v AS (SELECT * FROM ratings WHERE rating BETWEEN 0.5 AND 5.0 AND rated_at IS NOT NULL),
 clean AS (SELECT DISTINCT ON (user_id, movie_id) user_id, movie_id, rating, rated_at

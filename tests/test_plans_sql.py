@@ -1,4 +1,4 @@
-"""Each job with an exact result matches its DuckDB reference SQL."""
+"""Each job with an exact result matches its DuckDB SQL."""
 
 from __future__ import annotations
 
