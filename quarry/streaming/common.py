@@ -79,3 +79,61 @@ def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> Da
     packed = F.struct(F.col("batch_id"), *[F.col(v) for v in values])
     best = batches.groupBy(*keys).agg(F.max(packed).alias("_b"))
     return best.select(*keys, *[F.col(f"_b.{v}").alias(v) for v in values])
+
+
+# A kept table folds every this many batches into a snapshot, so readers
+# never scan more than that many batch folders past the newest snapshot.
+SNAPSHOT_EVERY = 50
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str, name: str) -> int | None:
+    """Batch id of the newest complete snapshot (its marker is written last)."""
+    try:
+        marks = spark.read.schema("upto int").json(f"{state_dir}/{name}_snapshot_marks")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return marks.agg(F.max("upto")).first()[0]
+
+
+def kept_table(spark: SparkSession, state_dir: str, name: str, schema: StructType, reduce) -> DataFrame:
+    """The table a stream keeps: the newest snapshot plus later batches, reduced.
+
+    ``reduce`` turns rows carrying ``batch_id`` into the kept rows; snapshot
+    rows count as written at the snapshot's batch.
+    """
+    batches = read_batches(spark, f"{state_dir}/{name}", schema)
+    latest = _latest_snapshot(spark, state_dir, name)
+    if latest is None:
+        return reduce(batches)
+    snapshot = (spark.read.schema(schema).parquet(f"{state_dir}/{name}_snapshots/upto={latest}")
+                .withColumn("batch_id", F.lit(latest)))
+    return reduce(snapshot.unionByName(batches.where(F.col("batch_id") > latest)))
+
+
+def maybe_snapshot(spark: SparkSession, state_dir: str, name: str, schema: StructType, reduce,
+                   batch_id: int, every: int = SNAPSHOT_EVERY) -> None:
+    """After every ``every`` batches, fold the kept table into a snapshot.
+
+    The snapshot folder is overwritten if the batch is replayed, and its
+    marker is written only once the snapshot is complete.
+    """
+    if every <= 0 or (batch_id + 1) % every:
+        return
+    kept = kept_table(spark, state_dir, name, schema, reduce)
+    kept.write.mode("overwrite").parquet(f"{state_dir}/{name}_snapshots/upto={batch_id}")
+    (spark.createDataFrame([(batch_id,)], "upto int").write.mode("overwrite")
+     .json(f"{state_dir}/{name}_snapshot_marks/upto={batch_id}"))
+
+
+def logged_batch_writer(spark: SparkSession, state_dir: str, name: str, schema: StructType, reduce,
+                        every: int = SNAPSHOT_EVERY):
+    """``batch_writer`` into ``<state_dir>/<name>`` that also takes snapshots."""
+    write = batch_writer(f"{state_dir}/{name}")
+
+    def write_and_fold(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        maybe_snapshot(spark, state_dir, name, schema, reduce, batch_id, every)
+
+    return write_and_fold

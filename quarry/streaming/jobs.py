@@ -23,10 +23,12 @@ from quarry.operators.text import inverted_index, remove_stopwords, term_counts,
 from quarry.plans import bookings, mail, pickups, ratings
 from quarry.plans.corpus import stopwords
 from quarry.streaming.common import (
+    SNAPSHOT_EVERY,
     batch_writer,
     job_dir,
+    kept_table,
     latest_per_key,
-    read_batches,
+    logged_batch_writer,
     run_available,
     table_stream,
 )
@@ -36,21 +38,31 @@ from quarry.streaming.common import (
 COUNT_SCHEMA = StructType([StructField("tolocation", StringType()), StructField("bookings", LongType())])
 
 
-def run_destination_counts(spark: SparkSession, data_dir: str, state_dir: str) -> None:
+def _latest_counts(df: DataFrame) -> DataFrame:
+    return latest_per_key(df, ["tolocation"], ["bookings"])
+
+
+def destination_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The kept bookings-per-destination table."""
+    return kept_table(spark, state_dir, "counts", COUNT_SCHEMA, _latest_counts)
+
+
+def run_destination_counts(spark: SparkSession, data_dir: str, state_dir: str,
+                           snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Running bookings per destination of complete records, emitted in update mode."""
     lines = table_stream(spark, data_dir, "booking_lines")
     complete = bookings.booking_fields(lines).where(F.size("fields") == bookings.COMPLETE_FIELDS)
     counts = complete.groupBy(F.get(F.col("fields"), 2).alias("tolocation")).agg(
         F.count(F.lit(1)).alias("bookings"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{state_dir}/counts"))
-    run_available(writer, f"{state_dir}/checkpoint")
+    sink = logged_batch_writer(spark, state_dir, "counts", COUNT_SCHEMA, _latest_counts, snapshot_every)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{state_dir}/checkpoint")
 
 
 def stream_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per destination kept current as booking files arrive."""
     state = job_dir(spark, "destination_counts", data_dir)
     run_destination_counts(spark, data_dir, state)
-    return latest_per_key(read_batches(spark, f"{state}/counts", COUNT_SCHEMA), ["tolocation"], ["bookings"])
+    return destination_counts_table(spark, state)
 
 
 # ---- pickup cluster counts -------------------------------------------------------
@@ -58,8 +70,17 @@ def stream_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_SCHEMA = StructType([StructField("cluster", IntegerType()), StructField("pickups", LongType())])
 
 
+def _latest_cluster_counts(df: DataFrame) -> DataFrame:
+    return latest_per_key(df, ["cluster"], ["pickups"])
+
+
+def pickup_cluster_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The kept pickups-per-cluster table."""
+    return kept_table(spark, state_dir, "counts", CLUSTER_SCHEMA, _latest_cluster_counts)
+
+
 def run_pickup_cluster_counts(spark: SparkSession, data_dir: str, state_dir: str,
-                              centres: list[tuple[float, float]]) -> None:
+                              centres: list[tuple[float, float]], snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Valid pickups per nearest fixed centre.  Seen line ids are kept in the
     streaming state, so re-delivered copies and restarts never count twice."""
     raw = table_stream(spark, data_dir, "pickups")
@@ -68,8 +89,8 @@ def run_pickup_cluster_counts(spark: SparkSession, data_dir: str, state_dir: str
     unique = valid.dropDuplicates(["line_id"])
     assigned = kmeans_assign(unique, centres, pickups.COORDS, distance_col=None)
     counts = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("pickups"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{state_dir}/counts"))
-    run_available(writer, f"{state_dir}/checkpoint")
+    sink = logged_batch_writer(spark, state_dir, "counts", CLUSTER_SCHEMA, _latest_cluster_counts, snapshot_every)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{state_dir}/checkpoint")
 
 
 def _saved_centres(spark: SparkSession, data_dir: str, state_dir: str) -> list[tuple[float, float]]:
@@ -92,7 +113,7 @@ def stream_pickup_cluster_counts(spark: SparkSession, data_dir: str) -> DataFram
     state = job_dir(spark, "pickup_cluster_counts", data_dir)
     centres = _saved_centres(spark, data_dir, state)
     run_pickup_cluster_counts(spark, data_dir, state, centres)
-    return latest_per_key(read_batches(spark, f"{state}/counts", CLUSTER_SCHEMA), ["cluster"], ["pickups"])
+    return pickup_cluster_counts_table(spark, state)
 
 
 # ---- corpus index ---------------------------------------------------------------
@@ -101,7 +122,16 @@ POSTING_SCHEMA = StructType([StructField("path", StringType()), StructField("ter
                              StructField("n", LongType())])
 
 
-def run_corpus_index(spark: SparkSession, data_dir: str, state_dir: str) -> None:
+def _postings(df: DataFrame) -> DataFrame:
+    return df.drop("batch_id")
+
+
+def corpus_postings_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The kept flat (path, term, n) postings."""
+    return kept_table(spark, state_dir, "postings", POSTING_SCHEMA, _postings)
+
+
+def run_corpus_index(spark: SparkSession, data_dir: str, state_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Append the (path, term, n) postings of newly arrived files, stop words removed.
 
     Paths already indexed are remembered in the streaming state, so a file
@@ -109,11 +139,11 @@ def run_corpus_index(spark: SparkSession, data_dir: str, state_dir: str) -> None
     """
     files = table_stream(spark, data_dir, "corpus_files").dropDuplicates(["path"])
     words = stopwords(spark, data_dir)
-    out = f"{state_dir}/postings"
+    sink = logged_batch_writer(spark, state_dir, "postings", POSTING_SCHEMA, _postings, snapshot_every)
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
         counts = remove_stopwords(term_counts(tokenize_words(batch)), words)
-        batch_writer(out)(counts.select("path", "term", "n"), batch_id)
+        sink(counts.select("path", "term", "n"), batch_id)
 
     run_available(files.writeStream.foreachBatch(index_batch), f"{state_dir}/checkpoint")
 
@@ -122,8 +152,7 @@ def stream_corpus_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index (stop words removed) kept current as corpus files arrive."""
     state = job_dir(spark, "corpus_index", data_dir)
     run_corpus_index(spark, data_dir, state)
-    postings = read_batches(spark, f"{state}/postings", POSTING_SCHEMA).drop("batch_id")
-    return inverted_index(postings).select("term", "postings", "files")
+    return inverted_index(corpus_postings_table(spark, state)).select("term", "postings", "files")
 
 
 # ---- spam scoring ---------------------------------------------------------------
@@ -166,7 +195,11 @@ RATING_SCHEMA = StructType([StructField("user_id", LongType()), StructField("mov
                             StructField("rating", DoubleType()), StructField("rated_at", LongType())])
 
 
-def run_ratings_merge(spark: SparkSession, data_dir: str, state_dir: str) -> None:
+def _current(df: DataFrame) -> DataFrame:
+    return latest_by(df, ratings.PAIR, ["rated_at", "rating"], ["rating", "rated_at"])
+
+
+def run_ratings_merge(spark: SparkSession, data_dir: str, state_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Merge rating batches into the current-ratings table.
 
     Each batch writes its rejected rows to the quarantine and its per-pair
@@ -175,15 +208,14 @@ def run_ratings_merge(spark: SparkSession, data_dir: str, state_dir: str) -> Non
     newer ones and a replayed batch changes nothing.
     """
     stream = table_stream(spark, data_dir, "ratings")
-    log, quarantine = f"{state_dir}/changes", f"{state_dir}/quarantine"
+    quarantine = f"{state_dir}/quarantine"
+    changes = logged_batch_writer(spark, state_dir, "changes", RATING_SCHEMA, _current, snapshot_every)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         checked = ratings.rating_checks(batch).persist()
         try:
             batch_writer(quarantine)(checked.where(F.col("reason").isNotNull()), batch_id)
-            winners = latest_by(checked.where(F.col("reason").isNull()), ratings.PAIR,
-                                ["rated_at", "rating"], ["rating", "rated_at"])
-            batch_writer(log)(winners, batch_id)
+            changes(_current(checked.where(F.col("reason").isNull())), batch_id)
         finally:
             checked.unpersist()
 
@@ -191,9 +223,9 @@ def run_ratings_merge(spark: SparkSession, data_dir: str, state_dir: str) -> Non
 
 
 def current_ratings(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-ratings table: the latest rating per pair over the change log."""
-    changes = read_batches(spark, f"{state_dir}/changes", RATING_SCHEMA)
-    return latest_by(changes, ratings.PAIR, ["rated_at", "rating"], ["rating", "rated_at"])
+    """The current-ratings table: the latest rating per pair over the newest
+    snapshot and the change batches after it."""
+    return kept_table(spark, state_dir, "changes", RATING_SCHEMA, _current)
 
 
 def ratings_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
