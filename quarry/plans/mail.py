@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from quarry.functions.hashing import java_bucket
 from quarry.operators.classification import (
     accuracy,
     logreg_gd_fit,
