@@ -246,3 +246,35 @@ GROUP BY c.file_name
 DESTINATION_COUNTS_SQL = _BOOKING_FIELDS_SQL + """
 SELECT fields[3] AS tolocation, count(*) AS bookings FROM f WHERE len(fields) = 17 GROUP BY 1
 """
+
+
+def booking_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per route (origin and destination as written) among complete records."""
+    complete = _load(spark, data_dir).select("fields").where(F.size("fields") == COMPLETE_FIELDS)
+    return complete.groupBy(F.get(F.col("fields"), 1).alias("fromlocation"),
+                            F.get(F.col("fields"), 2).alias("tolocation")).agg(F.count(F.lit(1)).alias("bookings"))
+
+
+def destination_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination of accepted bookings: bookings, travellers (all five
+    passenger counts, empty as zero) and the mean booking price."""
+    typed = parse_bookings(spark, data_dir)
+    travellers = sum(F.coalesce(F.col(c), F.lit(0)) for c in BOOKING_FIELDS[4:9])
+    return typed.groupBy("tolocation").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum(travellers).cast("long").alias("passengers"),
+        F.avg("priceofbooking").alias("mean_price"))
+
+
+BOOKING_ROUTE_COUNTS_SQL = _BOOKING_FIELDS_SQL + """
+SELECT fields[2] AS fromlocation, fields[3] AS tolocation, count(*) AS bookings
+FROM f WHERE len(fields) = 17 GROUP BY 1, 2
+"""
+
+DESTINATION_PASSENGERS_SQL = "WITH p AS (" + PARSE_BOOKINGS_SQL + """)
+SELECT tolocation, count(*) AS bookings,
+       CAST(sum(coalesce(adults, 0) + coalesce(seniors, 0) + coalesce(children, 0)
+                + coalesce(youth, 0) + coalesce(infant, 0)) AS BIGINT) AS passengers,
+       avg(priceofbooking) AS mean_price
+FROM p GROUP BY tolocation
+"""

@@ -15,6 +15,8 @@ CASES = [
     (bookings.parse_bookings, bookings.PARSE_BOOKINGS_SQL),
     (bookings.booking_fill_empty, bookings.BOOKING_FILL_EMPTY_SQL),
     (bookings.booking_validation_report, bookings.BOOKING_VALIDATION_REPORT_SQL),
+    (bookings.booking_route_counts, bookings.BOOKING_ROUTE_COUNTS_SQL),
+    (bookings.destination_passengers, bookings.DESTINATION_PASSENGERS_SQL),
     (pickups.parse_pickups, pickups.PARSE_PICKUPS_SQL),
     (pickups.pickup_header_rows, pickups.PICKUP_HEADER_ROWS_SQL),
     (pickups.invalid_pickup_times, pickups.INVALID_PICKUP_TIMES_SQL),
