@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +56,13 @@ def approx_quantiles(df: DataFrame, cols: list[str], qs: list[float],
                      accuracy: int = 100000) -> DataFrame:
     """Greenwald-Khanna percentiles: one ``(column_name, q, value)`` row each.
 
-    The rank error is at most ``1/accuracy`` of the row count.
+    All columns are summarised in one aggregate (one scan); the rank error is
+    at most ``1/accuracy`` of the row count.
     """
-    parts = []
-    for c in cols:
-        arr = F.percentile_approx(F.col(c), qs, accuracy)
-        parts.append(df.agg(arr.alias("v")).select(
-            F.lit(c).alias("column_name"),
-            F.posexplode("v").alias("i", "value")))
-    stacked = reduce(lambda a, b: a.unionByName(b), parts)
+    wide = df.agg(*[F.percentile_approx(F.col(c), qs, accuracy).alias(c) for c in cols])
     qarr = F.array(*[F.lit(float(q)) for q in qs])
-    return stacked.select("column_name", F.element_at(qarr, F.col("i") + 1).alias("q"),
-                          F.col("value").cast("double").alias("value"))
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("values")) for c in cols]
+    per_col = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.column_name", "r.values")
+    exploded = per_col.select("column_name", F.posexplode("values").alias("i", "value"))
+    return exploded.select("column_name", F.element_at(qarr, F.col("i") + 1).alias("q"),
+                           F.col("value").cast("double").alias("value"))
