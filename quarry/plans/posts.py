@@ -64,8 +64,12 @@ def run_parse_posts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def post_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashed term counts of each post's text, divided by their Euclidean norm."""
-    posts = parse_posts(spark, data_dir).where(F.col("data").isNotNull())
+    """Hashed term counts of each post's text, divided by their Euclidean norm.
+
+    Posts are hash-partitioned by ``line_id`` once; the per-post bucket counts
+    and the per-post norm then need no further shuffle.
+    """
+    posts = parse_posts(spark, data_dir).where(F.col("data").isNotNull()).repartition("line_id")
     counts = hashing_tf(posts, "data", "line_id", NUM_FEATURES, "java")
     return l2_normalize_rows(counts, "line_id").select("line_id", "bucket", "value")
 
