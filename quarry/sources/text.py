@@ -79,3 +79,35 @@ def scan_csv(lines: DataFrame, schema: StructType, line_col: str = "line",
         raw = [F.get(fields, i) for i in range(len(names))]
     cols = [r.try_cast(f.dataType).alias(f.name) for r, f in zip(raw, schema.fields)]
     return lines.select(*keep, *cols)
+
+
+def read_tsv(spark: SparkSession, path: str | list[str], names: list[str], arity: int | None = None,
+             sep: str = "\t") -> DataFrame:
+    """Delimited text files without a header to an all-string table.
+
+    Lines keep the file they came from (``path``); see ``scan_tsv`` for the
+    field rules.
+    """
+    lines = scan_text_lines(spark, path).withColumnRenamed("value", "line")
+    return scan_tsv(lines, names, "line", arity, sep)
+
+
+def read_csv_lines(spark: SparkSession, path: str | list[str], schema: StructType, quoting: bool = True,
+                   header: bool = True) -> DataFrame:
+    """CSV text files to typed columns, dropping every header line.
+
+    With ``header`` each file's first line is its header, and any later line
+    equal to it (ignoring case) is dropped too, as headers recur inside
+    delivered files.  Blank lines are skipped.
+    """
+    from quarry.operators.relational import drop_header
+
+    # File order: the split's start offset, then the position within the split
+    # (splits of one file may land in partitions out of order).
+    order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"),
+                                         order.alias("_order"), F.col("value").alias("line"))
+    if header:
+        lines = drop_header(lines, "line", order_col="_order", group_col="path")
+    lines = lines.where(~F.col("line").rlike(r"^\s*$")).drop("_order")
+    return scan_csv(lines, schema, "line", quoting)

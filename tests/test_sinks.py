@@ -72,3 +72,24 @@ def test_glob_export_and_folder_readers(spark, sf0001, scratch_dir):
     # Both folder readers skip the empty file.
     assert list_files(spark, os.path.join(folder, "a*")).count() == whole.count()
     assert scan_text_lines(spark, folder).count() > 0
+
+
+def test_delimited_text_files_round_trip(spark, scratch_dir):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    from quarry.sources.text import read_csv_lines, read_tsv
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder)
+    # Made-up ride lines: a header, a repeated header in other case, a blank line, a quoted field.
+    with open(os.path.join(folder, "rides-1.csv"), "w") as fh:
+        fh.write('Date/Time,Lat,Lon,Base\n9/1/2014 0:01:00,40.1,-74.0,B1\nDATE/TIME,LAT,LON,BASE\n\n'
+                 '"9/1/2014 0:02:00",40.2,-74.1,"B,2"\n')
+    schema = StructType([StructField("date", StringType()), StructField("lat", DoubleType()),
+                         StructField("lon", DoubleType()), StructField("base", StringType())])
+    rows = sorted((r.date, r.lat, r.base) for r in read_csv_lines(spark, folder, schema).collect())
+    assert rows == [("9/1/2014 0:01:00", 40.1, "B1"), ("9/1/2014 0:02:00", 40.2, "B,2")]
+    tsv = os.path.join(scratch_dir, "travel.tsv")
+    with open(tsv, "w") as fh:
+        fh.write("A-B\tFrom\tTo\n\nX-Y\tFrom2\tTo2\t\t\n")
+    got = sorted((r.c, r.t) for r in read_tsv(spark, tsv, ["c", "f", "t"], arity=3).collect())
+    assert got == [("A-B", "To"), ("X-Y", "To2")]
