@@ -66,7 +66,8 @@ def logreg_gd_fit(train: DataFrame, num_features: int = 1000, iterations: int =
     t > 1, stop when |w' - w| < tol max(|w'|, 1).  No intercept.
 
     ``train`` holds one row per training example with its bucket array (an
-    example may have none).  It is persisted for the iterations.
+    example may have none).  Its two needed columns are persisted for the
+    iterations.
     """
     data = train.select(buckets_col, F.col(label_col).cast("double").alias("_y")).persist()
     try:

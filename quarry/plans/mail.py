@@ -84,13 +84,13 @@ def mail_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_gd_model(spark: SparkSession, data_dir: str) -> tuple[np.ndarray, DataFrame]:
-    """Fit the gradient-step model; returns the weights and the persisted mail table.
+    """Fit the gradient-step model; returns the weights and the mail table.
 
-    The caller unpersists the mail table.
+    Only the training rows' buckets and labels are cached, for the
+    iterations; scoring afterwards reads the mails once more.
     """
-    mails = mail_table(spark, data_dir).persist()
-    train = mails.where(F.col("part") == "train")
-    weights, _ = logreg_gd_fit(train, NUM_FEATURES, ITERATIONS)
+    mails = mail_table(spark, data_dir)
+    weights, _ = logreg_gd_fit(mails.where(F.col("part") == "train"), NUM_FEATURES, ITERATIONS)
     return weights, mails
 
 
@@ -136,8 +136,7 @@ def spam_correct_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spam_logreg_gd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient-step model: one weight per bucket 0-999."""
-    weights, mails = train_gd_model(spark, data_dir)
-    mails.unpersist()
+    weights, _ = train_gd_model(spark, data_dir)
     return _weights_frame(spark, weights)
 
 
@@ -150,11 +149,8 @@ def spam_top_weights(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 def run_spam_filter(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The spam filter job: fit, save the weight table, report accuracy."""
     weights, mails = train_gd_model(spark, data_dir)
-    try:
-        sink_overwrite(_weights_frame(spark, weights), f"{out_dir}/weights")
-        return accuracy(logreg_predict(mails.where(F.col("part") == "test"), weights))
-    finally:
-        mails.unpersist()
+    sink_overwrite(_weights_frame(spark, weights), f"{out_dir}/weights")
+    return accuracy(logreg_predict(mails.where(F.col("part") == "test"), weights))
 
 
 def stand_in_weights() -> list[Decimal]:

@@ -164,8 +164,7 @@ def _saved_weights(spark: SparkSession, data_dir: str, state_dir: str) -> np.nda
         rows = spark.read.parquet(path).orderBy("bucket").collect()
         return np.array([r["weight"] for r in rows])
     except Exception:
-        weights, mails = mail.train_gd_model(spark, data_dir)
-        mails.unpersist()
+        weights, _ = mail.train_gd_model(spark, data_dir)
         frame = spark.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], "bucket int, weight double")
         frame.write.mode("overwrite").parquet(path)
         return weights
