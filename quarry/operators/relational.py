@@ -135,3 +135,17 @@ def with_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     filters on it cannot be pushed below.
     """
     return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin the rows of a batch scan over the cluster's cores when the
+    scan yields fewer partitions than there are cores.
+
+    A parquet file written as one row group is read by one task, so heavy
+    per-row parsing would run on one core.  On large inputs the scan already
+    has more partitions than cores and this is a no-op.  Not for streams.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -8,20 +8,6 @@ from pyspark.sql import functions as F
 from quarry.functions.strings import java_split, split_terms, trim_blanks
 
 
-def spread_for_text_work(df: DataFrame) -> DataFrame:
-    """Round-robin a few large rows over the cluster's cores before heavy text work.
-
-    Whole files arrive in few scan partitions when a parquet file is one row
-    group; on big inputs the scan already has more partitions than cores and
-    this is a no-op.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_stopwords(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The stop-word set: one entry per line, trimmed of spaces and tabs.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.strings import fill_empty, is_integer_text, is_plain_decimal, java_split
 from quarry.operators.profiling import approx_distinct, field_count_profile
 from quarry.operators.ranking import global_rank, top_k
-from quarry.operators.relational import with_once
+from quarry.operators.relational import spread_rows, with_once
 from quarry.sources.sinks import sink_overwrite
 from quarry.sources.tables import read_table
 
@@ -34,8 +34,13 @@ def booking_fields(lines: DataFrame) -> DataFrame:
     return with_once(lines, "fields", java_split(F.col("line"), "\t"))
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw booking lines of a data folder, spread over the cores for parsing."""
+    return spread_rows(read_table(spark, data_dir, "booking_lines"))
+
+
 def _load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return booking_fields(read_table(spark, data_dir, "booking_lines"))
+    return booking_fields(_lines(spark, data_dir))
 
 
 def complete_destination_counts(lines: DataFrame) -> DataFrame:
@@ -52,13 +57,13 @@ def top_destinations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     count, one shuffle of (destination, partial count) rows, final count and
     a take-ordered of ``k`` rows.
     """
-    counts = complete_destination_counts(read_table(spark, data_dir, "booking_lines").select("line"))
+    counts = complete_destination_counts(_lines(spark, data_dir).select("line"))
     return top_k(counts, [F.col("bookings").desc(), F.col("tolocation").asc()], k)
 
 
 def destination_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every destination of complete records with its count and 1-based rank."""
-    counts = complete_destination_counts(read_table(spark, data_dir, "booking_lines").select("line"))
+    counts = complete_destination_counts(_lines(spark, data_dir).select("line"))
     ranked = global_rank(counts, [F.col("bookings").desc(), F.col("tolocation").asc()])
     return ranked.select("tolocation", "bookings", "rank")
 
@@ -122,18 +127,18 @@ def typed_bookings(classified: DataFrame) -> DataFrame:
 
 def parse_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw booking lines to the typed booking table (accepted lines only)."""
-    return typed_bookings(classify_bookings(read_table(spark, data_dir, "booking_lines")))
+    return typed_bookings(classify_bookings(_lines(spark, data_dir)))
 
 
 def booking_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected booking lines with ``line_id``, the raw line and a reason."""
-    classified = classify_bookings(read_table(spark, data_dir, "booking_lines"))
+    classified = classify_bookings(_lines(spark, data_dir))
     return classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
 
 
 def run_parse_bookings(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write ``bookings`` and ``bookings_quarantine`` tables, replacing earlier output."""
-    classified = classify_bookings(read_table(spark, data_dir, "booking_lines")).persist()
+    classified = classify_bookings(_lines(spark, data_dir)).persist()
     try:
         sink_overwrite(typed_bookings(classified), f"{out_dir}/bookings")
         sink_overwrite(classified.where(F.col("reason").isNotNull())
@@ -157,13 +162,13 @@ def booking_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     are aggregates with map-side merging, so a very common text (the empty
     line) never gathers in one task.
     """
-    classified = classify_bookings(read_table(spark, data_dir, "booking_lines"))
+    classified = classify_bookings(_lines(spark, data_dir))
     per_file = classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.size("fields") == COMPLETE_FIELDS).alias("complete"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("line") == "").alias("empty_lines"))
-    firsts = (read_table(spark, data_dir, "booking_lines")
+    firsts = (_lines(spark, data_dir)
               .groupBy("line").agg(F.min_by("file_name", "line_id").alias("file_name"))
               .groupBy("file_name").agg(F.count(F.lit(1)).alias("_firsts")))
     report = per_file.join(firsts, "file_name", "left")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k
+from quarry.operators.relational import spread_rows
 from quarry.operators.text import (
     format_postings,
     forward_index,
@@ -23,7 +24,6 @@ from quarry.operators.text import (
     keep_listed_terms,
     load_stopwords as stopwords_from_lines,
     remove_stopwords,
-    spread_for_text_work,
     term_counts,
     tokenize_words,
 )
@@ -32,7 +32,7 @@ from quarry.sources.tables import read_table
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_for_text_work(read_table(spark, data_dir, "corpus_files"))
+    return spread_rows(read_table(spark, data_dir, "corpus_files"))
 
 
 def stopwords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from quarry.operators.classification import (
 )
 from quarry.operators.features import bucket_count_vectors, hashing_tf, token_buckets
 from quarry.operators.ranking import top_k
-from quarry.operators.relational import filter_correct
+from quarry.operators.relational import filter_correct, spread_rows
 from quarry.operators.sampling import assign_parts
 from quarry.operators.text import tokenize_spaces
 from quarry.sources.sinks import sink_overwrite
@@ -40,6 +40,11 @@ TRAIN_SHARE = 0.6
 ITERATIONS = 100
 
 
+def _mails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw mails of a data folder, spread over the cores for tokenising."""
+    return spread_rows(read_table(spark, data_dir, "mail_lines"))
+
+
 def labelled(mails: DataFrame) -> DataFrame:
     """Add ``label``: 1.0 for the spam folder, 0.0 for ham."""
     return mails.withColumn("label", F.when(F.col("folder") == "spam", 1.0).otherwise(0.0))
@@ -52,35 +57,35 @@ def with_split(df: DataFrame) -> DataFrame:
 
 def mail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mail with its label, part and token bucket array."""
-    mails = read_table(spark, data_dir, "mail_lines").select("mail_id", "folder", "text")
+    mails = _mails(spark, data_dir).select("mail_id", "folder", "text")
     return token_buckets(with_split(labelled(mails)), "text", NUM_FEATURES).select(
         "mail_id", "label", "part", "buckets")
 
 
 def mail_space_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mail's space-separated tokens: mail_id, 0-based position, token."""
-    mails = read_table(spark, data_dir, "mail_lines")
+    mails = _mails(spark, data_dir)
     return tokenize_spaces(mails, "text", "mail_id").select("mail_id", F.col("pos").cast("int"), "token")
 
 
 def mail_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per mail and Java-hash bucket."""
-    return hashing_tf(read_table(spark, data_dir, "mail_lines"), "text", "mail_id", NUM_FEATURES, "java")
+    return hashing_tf(_mails(spark, data_dir), "text", "mail_id", NUM_FEATURES, "java")
 
 
 def mail_hashed_features_murmur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per mail and Murmur3 bucket (``HashingTF``)."""
-    return hashing_tf(read_table(spark, data_dir, "mail_lines"), "text", "mail_id", NUM_FEATURES, "murmur3")
+    return hashing_tf(_mails(spark, data_dir), "text", "mail_id", NUM_FEATURES, "murmur3")
 
 
 def labelled_mails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spam and ham in one labelled set: mail_id, label, text."""
-    return labelled(read_table(spark, data_dir, "mail_lines")).select("mail_id", "label", "text")
+    return labelled(_mails(spark, data_dir)).select("mail_id", "label", "text")
 
 
 def mail_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mail's part, train or test (60/40, seed 42)."""
-    return with_split(read_table(spark, data_dir, "mail_lines").select("mail_id")).select("mail_id", "part")
+    return with_split(_mails(spark, data_dir).select("mail_id")).select("mail_id", "part")
 
 
 def train_gd_model(spark: SparkSession, data_dir: str) -> tuple[np.ndarray, DataFrame]:

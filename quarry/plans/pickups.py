@@ -29,7 +29,7 @@ from quarry.operators.clustering import (
 )
 from quarry.operators.profiling import approx_quantiles, describe_numeric
 from quarry.operators.ranking import global_rank, head_rows
-from quarry.operators.relational import with_once
+from quarry.operators.relational import spread_rows, with_once
 from quarry.operators.sampling import assign_parts
 from quarry.sources.sinks import sink_csv, sink_overwrite
 from quarry.sources.tables import read_table
@@ -42,6 +42,11 @@ COORDS = ["lat", "lon"]
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw pickup rows of a data folder, spread over the cores for parsing."""
+    return spread_rows(read_table(spark, data_dir, "pickups"))
+
+
 def classify_pickups(raw: DataFrame) -> DataFrame:
     """Per row: cleaned fields, the parsed time and validity flags.
 
@@ -81,7 +86,7 @@ def typed_pickups(classified: DataFrame) -> DataFrame:
 
 
 def valid_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_pickups(classify_pickups(read_table(spark, data_dir, "pickups")))
+    return typed_pickups(classify_pickups(_raw(spark, data_dir)))
 
 
 def with_split(df: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def pickup_quarantine(classified: DataFrame) -> DataFrame:
 
 def run_parse_pickups(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write ``pickups_clean`` and ``pickups_quarantine``, replacing earlier output."""
-    classified = classify_pickups(read_table(spark, data_dir, "pickups")).persist()
+    classified = classify_pickups(_raw(spark, data_dir)).persist()
     try:
         sink_overwrite(typed_pickups(classified), f"{out_dir}/pickups_clean")
         sink_overwrite(pickup_quarantine(classified), f"{out_dir}/pickups_quarantine")
@@ -118,14 +123,14 @@ def run_parse_pickups(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 def pickup_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header rows wherever they occur, one per ``line_id``."""
-    raw = read_table(spark, data_dir, "pickups").select("line_id", "file_name", "pickup_at")
+    raw = _raw(spark, data_dir).select("line_id", "file_name", "pickup_at")
     header = F.lower(strip_quotes("pickup_at")) == "date/time"
     return raw.where(header).select("line_id", "file_name").distinct()
 
 
 def invalid_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose time text is present but not a real date and time."""
-    c = classify_pickups(read_table(spark, data_dir, "pickups"))
+    c = classify_pickups(_raw(spark, data_dir))
     bad = c.where(~F.col("is_header") & F.col("time_bad"))
     return bad.select("line_id", F.col("raw_time").alias("pickup_at")).distinct()
 
@@ -138,7 +143,7 @@ def pickup_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per line_id together with its number of copies (a hash aggregate); one
     small per-file aggregate follows.
     """
-    c = classify_pickups(read_table(spark, data_dir, "pickups"))
+    c = classify_pickups(_raw(spark, data_dir))
     per_line = c.groupBy("line_id", "file_name", "is_header", "time_empty", "time_bad", "coords_ok", "valid").agg(
         F.count(F.lit(1)).alias("n"))
     body = ~F.col("is_header")

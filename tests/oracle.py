@@ -23,15 +23,15 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def norm(v):
-    """Normalise a value for comparison: round floats, flatten rows and lists."""
+    """Normalise a value for comparison: floats stay floats, rows and lists flatten."""
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dict):
@@ -43,8 +43,22 @@ def norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, repr(type(x).__name__), x if x is not None else 0) for x in row)
+def _sort_key(v):
+    """A sort key that ignores float noise beyond four decimals."""
+    if isinstance(v, float):
+        return repr(round(v, 4) + 0.0)
+    if isinstance(v, tuple):
+        return "(" + ",".join(_sort_key(x) for x in v) + ")"
+    return repr(v)
+
+
+def _close(x, y) -> bool:
+    """Equal, with floats equal to a relative 1e-9 (summation order may differ)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -58,7 +72,7 @@ def assert_same(df, data_dir: str, sql: str, ordered: bool = False) -> None:
     a = [norm(r) for r in s_rows]
     b = [norm(r) for r in d_rows]
     if not ordered:
-        a, b = sorted(a, key=repr), sorted(b, key=repr)
+        a, b = sorted(a, key=_sort_key), sorted(b, key=_sort_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
