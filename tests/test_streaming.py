@@ -113,3 +113,33 @@ def test_stream_query_over_a_data_folder_is_repeatable(spark, sf0001):
     first = _rows(jobs.stream_destination_counts(spark, sf0001), ["tolocation", "bookings"])
     again = _rows(jobs.stream_destination_counts(spark, sf0001), ["tolocation", "bookings"])
     assert first == again
+
+
+def test_ratings_merge_survives_a_failure_inside_a_batch(spark, sf0001, landing, monkeypatch):
+    n = pq.read_metadata(os.path.join(sf0001, "ratings.parquet")).num_rows
+    state = tempfile.mkdtemp(prefix="quarry-state-")
+    _deliver(sf0001, "ratings", landing, 0, n, 3, "all")
+    real = jobs.logged_batch_writer
+    failed = []
+
+    def flaky(*args, **kwargs):
+        write = real(*args, **kwargs)
+
+        def write_then_fail_once(batch, batch_id):
+            write(batch, batch_id)
+            if batch_id == 1 and not failed:
+                failed.append(batch_id)
+                raise RuntimeError("simulated loss after the batch output was written")
+
+        return write_then_fail_once
+
+    monkeypatch.setattr(jobs, "logged_batch_writer", flaky)
+    with pytest.raises(Exception):
+        jobs.run_ratings_merge(spark, landing, state)
+    assert failed == [1]
+    jobs.run_ratings_merge(spark, landing, state)
+    cols = ["user_id", "movie_id", "rating", "rated_at"]
+    assert _rows(jobs.current_ratings(spark, state), cols) == _rows(ratings.clean_ratings(spark, sf0001), cols)
+    rejected = spark.read.parquet(f"{state}/quarantine").count()
+    assert rejected == ratings.rating_checks(spark.read.parquet(os.path.join(sf0001, "ratings.parquet"))) \
+        .where("reason IS NOT NULL").count()
