@@ -157,10 +157,11 @@ def booking_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file quality counts: lines, complete, accepted, empty and repeated lines.
 
     ``repeated`` counts lines whose text occurred at a smaller line_id in any
-    file.  It is computed without joining on the text: a file's repeats are
-    its lines minus the texts whose first occurrence lies in it.  Both parts
-    are aggregates with map-side merging, so a very common text (the empty
-    line) never gathers in one task.
+    file.  It is computed without comparing texts across files: a file's
+    repeats are its lines minus the lines that are the first occurrence of
+    their text.  First occurrences come from a minimum ``line_id`` per text
+    (a hash aggregate that merges a very common text, such as the empty
+    line, map-side) and a semi join on the unique ``line_id``.
     """
     classified = classify_bookings(_lines(spark, data_dir))
     per_file = classified.groupBy("file_name").agg(
@@ -168,8 +169,9 @@ def booking_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.size("fields") == COMPLETE_FIELDS).alias("complete"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("line") == "").alias("empty_lines"))
-    firsts = (_lines(spark, data_dir)
-              .groupBy("line").agg(F.min_by("file_name", "line_id").alias("file_name"))
+    lines = _lines(spark, data_dir).select("line_id", "file_name", "line")
+    first_ids = lines.groupBy("line").agg(F.min("line_id").alias("line_id")).select("line_id")
+    firsts = (lines.select("line_id", "file_name").join(first_ids, "line_id", "left_semi")
               .groupBy("file_name").agg(F.count(F.lit(1)).alias("_firsts")))
     report = per_file.join(firsts, "file_name", "left")
     repeated = F.col("lines") - F.coalesce(F.col("_firsts"), F.lit(0))
