@@ -28,7 +28,11 @@ def drop_header(lines: DataFrame, line_col: str, header: str | None = None,
         if first is None:
             return lines
         return lines.where(norm(F.col(line_col)) != norm(F.lit(first[0])))
-    heads = lines.groupBy(group_col).agg(F.min_by(F.col(line_col), F.col(order_col)).alias("_header"))
+    # The first line of each group: its smallest order value (a hash aggregate
+    # for numeric orders), then a semi join to fetch that line's text.
+    first_keys = lines.groupBy(group_col).agg(F.min(order_col).alias(order_col))
+    heads = (lines.join(first_keys, [group_col, order_col], "left_semi")
+             .select(group_col, F.col(line_col).alias("_header")))
     joined = lines.join(heads, group_col, "left")
     return joined.where(norm(F.col(line_col)) != norm(F.col("_header"))).drop("_header")
 
