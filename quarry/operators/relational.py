@@ -88,8 +88,14 @@ def latest_by(df: DataFrame, keys: list[str], order: list[Column | str], values:
 
 
 def build_lookup(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
-    """Key to value, the row with the largest ``order`` winning (null values too)."""
-    return df.groupBy(key).agg(F.max_by(F.col(value), F.col(order)).alias(value))
+    """Key to value, the row with the largest ``order`` winning (null values too).
+
+    ``order`` must be unique within a key (a line number).  The winning order
+    per key is a hash aggregate; a semi join then fetches its value, so no
+    sort by key is needed.
+    """
+    latest = df.groupBy(key).agg(F.max(order).alias(order))
+    return df.join(latest, [key, order], "left_semi").select(key, value)
 
 
 def split_fields(df: DataFrame, col: str, sep: str, out_col: str = "fields") -> DataFrame:
