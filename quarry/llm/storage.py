@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that the driver and all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quarry.session import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back.
+
+    The plan that made it isn't run again, a lost executor loses nothing, and the planner
+    knows the table's real size: it broadcasts a small one and splits hot keys of a large one.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
