@@ -14,8 +14,8 @@ TERM_NOISE_PATTERN = r"[^A-Za-z0-9_\s]|('s|ly|ed|ing|ness)[ ]"
 # Terms are the runs of ASCII word characters left after that replacement.
 TERM_SEPARATOR_PATTERN = r"[^A-Za-z0-9_]+"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +32,7 @@ def java_split(c: Column | str, sep: str) -> Column:
     """
     c = _col(c)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -55,11 +55,6 @@ def margin_expr(buckets_col: str, weights) -> Column:
     return _fold_margin(buckets_col, weights).cast("double")
 
 
-# Fewest rows a gradient-step task should handle before the training rows are
-# spread over more partitions.
-ROWS_PER_STEP_TASK = 50_000
-
-
 def logreg_gd_fit(train: DataFrame, num_features: int = 1000, iterations: int = 100,
                   step: float = 1.0, reg: float = 0.01, tol: float = 0.001,
                   buckets_col: str = "buckets", label_col: str = "label",
@@ -72,16 +67,10 @@ def logreg_gd_fit(train: DataFrame, num_features: int = 1000, iterations: int =
 
     ``train`` holds one row per training example with its bucket array (an
     example may have none).  Its two needed columns are persisted for the
-    iterations, in partitions of at least ``ROWS_PER_STEP_TASK`` rows (and no
-    more partitions than cores): every step is a job, and on small inputs the
-    cost of a step is its task count rather than its rows.
+    iterations, in the partitions of the scan.
     """
     picked = train.select(buckets_col, F.col(label_col).cast("double").alias("_y"))
     n = train_rows if train_rows is not None else picked.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(cores, -(-n // ROWS_PER_STEP_TASK)))
-    if picked.rdd.getNumPartitions() > target:
-        picked = picked.coalesce(target)
     data = picked.persist()
     try:
         w = np.zeros(num_features)

@@ -38,9 +38,8 @@ def hashing_tf(df: DataFrame, text_col: str, key_col: str, num_features: int = 1
         tokens = df.select(key_col, java_split(F.col(text_col), " ").alias("_tokens"))
         tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
         dense = tf.transform(tokens).select(key_col, vector_to_array("_tf").alias("_v"))
-        cells = dense.select(key_col, F.posexplode("_v").alias("bucket", "n"))
-        return cells.where(F.col("n") > 0).select(
-            key_col, F.col("bucket").cast("int"), F.col("n").cast("long"))
+        cells = F.transform("_v", lambda n, i: F.struct(i.cast("int").alias("bucket"), n.cast("long").alias("n")))
+        return dense.select(key_col, F.inline(F.filter(cells, lambda c: c["n"] > 0)))
     raise ValueError(f"hash must be java or murmur3, not {hash!r}")
 
 

@@ -15,8 +15,8 @@ def drop_header(lines: DataFrame, line_col: str, header: str | None = None,
 
     The header is ``header`` when given.  Otherwise it is the first line by
     ``order_col``: of the whole input, or of each ``group_col`` group (one
-    header per file).  Per-file headers are found with one small aggregate
-    joined back on the file name.
+    header per file).  Lines are then dropped by an anti join on group and
+    text, so the lines of one large file spread over all tasks.
     """
     norm = (lambda c: F.lower(c)) if ignore_case else (lambda c: c)
     if header is not None:
@@ -32,9 +32,9 @@ def drop_header(lines: DataFrame, line_col: str, header: str | None = None,
     # for numeric orders), then a semi join to fetch that line's text.
     first_keys = lines.groupBy(group_col).agg(F.min(order_col).alias(order_col))
     heads = (lines.join(first_keys, [group_col, order_col], "left_semi")
-             .select(group_col, F.col(line_col).alias("_header")))
-    joined = lines.join(heads, group_col, "left")
-    return joined.where(norm(F.col(line_col)) != norm(F.col("_header"))).drop("_header")
+             .select(F.col(group_col).alias("_group"), norm(F.col(line_col)).alias("_header")))
+    same = (F.col(group_col) == F.col("_group")) & (norm(F.col(line_col)) == F.col("_header"))
+    return lines.where(F.col(line_col).isNotNull()).join(heads, same, "left_anti")
 
 
 def filter_field_count(df: DataFrame, col: str, n: int) -> DataFrame:
@@ -145,17 +145,3 @@ def with_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     filters on it cannot be pushed below.
     """
     return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Round-robin the rows of a batch scan over the cluster's cores when the
-    scan yields fewer partitions than there are cores.
-
-    A parquet file written as one row group is read by one task, so heavy
-    per-row parsing would run on one core.  On large inputs the scan already
-    has more partitions than cores and this is a no-op.  Not for streams.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from quarry.functions.strings import fill_empty, is_integer_text, is_plain_decimal, java_split
 from quarry.operators.profiling import approx_distinct, field_count_profile
 from quarry.operators.ranking import global_rank, top_k
-from quarry.operators.relational import spread_rows, with_once
+from quarry.operators.relational import with_once
+from quarry.session import stored
 from quarry.sources.sinks import sink_overwrite
 from quarry.sources.tables import read_table
 
@@ -35,8 +36,8 @@ def booking_fields(lines: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw booking lines of a data folder, spread over the cores for parsing."""
-    return spread_rows(read_table(spark, data_dir, "booking_lines"))
+    """The raw booking lines of a data folder."""
+    return read_table(spark, data_dir, "booking_lines")
 
 
 def _load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +131,25 @@ def parse_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_bookings(classify_bookings(_lines(spark, data_dir)))
 
 
+def airline_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and revenue per airline and travel month, repeated lines counted once.
+
+    An airline's name is the commonest one its code has, ties to the first in order.
+    """
+    lines = _lines(spark, data_dir).groupBy("line").agg(F.min("line_id").alias("line_id"))
+    date = F.col("dateoftravel")
+    real = date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & date.try_cast("date").isNotNull()
+    groups = (typed_bookings(classify_bookings(lines))
+              .groupBy("airlinescode", F.when(real, F.substring(date, 1, 7)).alias("month"), "airlinename")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("priceofbooking").alias("paid")))
+    groups = stored(groups, "revenue")
+    names = groups.where("airlinename is not null and airlinescode is not null").groupBy("airlinescode", "airlinename").agg(F.sum("n").alias("n"))
+    names = names.groupBy("airlinescode").agg(F.min(F.struct(-F.col("n"), "airlinename"))["airlinename"].alias("airlinename"))
+    totals = groups.groupBy("airlinescode", "month").agg(
+        F.sum("n").alias("bookings"), F.coalesce(F.sum("paid"), F.lit(0.0)).alias("revenue"))
+    return totals.join(names, "airlinescode", "left").select("airlinescode", "month", "airlinename", "bookings", "revenue")
+
+
 def booking_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected booking lines with ``line_id``, the raw line and a reason."""
     classified = classify_bookings(_lines(spark, data_dir))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k
-from quarry.operators.relational import spread_rows
 from quarry.operators.text import (
     format_postings,
     forward_index,
@@ -32,7 +31,7 @@ from quarry.sources.tables import read_table
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_rows(read_table(spark, data_dir, "corpus_files"))
+    return read_table(spark, data_dir, "corpus_files")
 
 
 def stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,21 @@ def run_text_index(spark: SparkSession, data_dir: str, out_dir: str, by: str = "
         index, key = text_index_by_term(spark, data_dir), "term"
     else:
         index, key = text_index_by_file_as_written(spark, data_dir), "path"
-    sink_text(format_postings(index, key).orderBy(key), out_dir, overwrite=True)
+    sink_text(format_postings(index, key), out_dir, overwrite=True)
+
+
+def text_index_term_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positional index: for each term and file, the term's places in it.
+
+    Stop words stay, so the words of a phrase have consecutive positions.
+    """
+    return (corpus_tokens(spark, data_dir).groupBy("term", "path")
+            .agg(F.sort_array(F.collect_list("pos")).alias("positions")))
+
+
+def run_term_positions(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the positional index, replacing an earlier one."""
+    sink_overwrite(text_index_term_positions(spark, data_dir), out_dir)
 
 
 def run_term_counts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -109,7 +122,8 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_without_stopwords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` commonest non-stop terms with rank and total."""
-    totals = corpus_terms_without_stopwords(spark, data_dir).groupBy("term").agg(F.sum("n").alias("total"))
+    terms = remove_stopwords(tokenize_words(corpus(spark, data_dir)), stopwords(spark, data_dir))
+    totals = terms.groupBy("term").agg(F.count(F.lit(1)).alias("total"))
     return top_k(totals, [F.col("total").desc(), F.col("term").asc()], k, "rank").select("rank", "term", "total")
 
 
@@ -120,7 +134,8 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFra
     bounded without a sketch, and the reported counts are exact (well within
     any error allowance).  Only ``k`` rows reach the driver side.
     """
-    totals = term_counts_of(spark, data_dir).groupBy("term").agg(F.sum("n").cast("double").alias("estimate"))
+    terms = tokenize_words(corpus(spark, data_dir))
+    totals = terms.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("estimate"))
     return top_k(totals, [F.col("estimate").desc(), F.col("term").asc()], k).select("term", "estimate")
 
 
@@ -141,6 +156,7 @@ stops AS (SELECT * FROM counts WHERE term IN (SELECT word FROM sw))
 
 LOAD_STOPWORDS_SQL = _CORPUS_SQL + "SELECT word FROM sw"
 CORPUS_TOKENS_SQL = _CORPUS_SQL + "SELECT path, pos, term FROM tok"
+TEXT_INDEX_TERM_POSITIONS_SQL = _CORPUS_SQL + "SELECT term, path, list(pos ORDER BY pos) AS positions FROM tok GROUP BY term, path"
 CORPUS_TERM_COUNTS_SQL = _CORPUS_SQL + "SELECT path, term, n FROM counts"
 CORPUS_TERMS_WITHOUT_STOPWORDS_SQL = _CORPUS_SQL + "SELECT path, term, n FROM kept"
 CORPUS_STOPWORD_TOKENS_SQL = _CORPUS_SQL + "SELECT path, term, n FROM stops"

@@ -28,7 +28,7 @@ from quarry.operators.classification import (
 )
 from quarry.operators.features import bucket_count_vectors, hashing_tf, token_buckets
 from quarry.operators.ranking import top_k
-from quarry.operators.relational import filter_correct, spread_rows
+from quarry.operators.relational import filter_correct
 from quarry.operators.sampling import assign_parts
 from quarry.operators.text import tokenize_spaces
 from quarry.sources.sinks import sink_overwrite
@@ -42,7 +42,7 @@ ITERATIONS = 100
 
 def _mails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw mails of a data folder, spread over the cores for tokenising."""
-    return spread_rows(read_table(spark, data_dir, "mail_lines"))
+    return read_table(spark, data_dir, "mail_lines")
 
 
 def labelled(mails: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from quarry.functions.strings import is_plain_decimal, strip_quotes
 from quarry.functions.timestamps import parse_mdy_time
 from quarry.operators.clustering import (
-    first_distinct_points,
+    distinct_points,
+    first_points,
     kmeans_assign,
     kmeans_fit,
     kmeans_lloyd,
@@ -29,7 +30,7 @@ from quarry.operators.clustering import (
 )
 from quarry.operators.profiling import approx_quantiles, describe_numeric
 from quarry.operators.ranking import global_rank, head_rows
-from quarry.operators.relational import spread_rows, with_once
+from quarry.operators.relational import with_once
 from quarry.operators.sampling import assign_parts
 from quarry.sources.sinks import sink_csv, sink_overwrite
 from quarry.sources.tables import read_table
@@ -44,7 +45,7 @@ QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw pickup rows of a data folder, spread over the cores for parsing."""
-    return spread_rows(read_table(spark, data_dir, "pickups"))
+    return read_table(spark, data_dir, "pickups")
 
 
 def classify_pickups(raw: DataFrame) -> DataFrame:
@@ -202,7 +203,7 @@ def approx_pickup_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_centres(valid: DataFrame, k: int = K) -> list[tuple[float, float]]:
     """The first ``k`` distinct (lat, lon) points in line order."""
-    return first_distinct_points(valid, COORDS, "line_id", k)
+    return first_points(distinct_points(valid, COORDS, "line_id"), COORDS, k)
 
 
 def _centre_table(spark: SparkSession, centres, names=("lat", "lon")) -> DataFrame:
@@ -214,14 +215,13 @@ def _centre_table(spark: SparkSession, centres, names=("lat", "lon")) -> DataFra
 def pickup_kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lloyd's k-means (k=20) on training rows from the first 20 distinct
     training points; final centres with their training sizes."""
-    train = training_pickups(spark, data_dir).select("line_id", *COORDS).persist()
+    points = distinct_points(training_pickups(spark, data_dir), COORDS, "line_id").persist()
     try:
-        start = fixed_centres(train)
-        centres, _ = kmeans_lloyd(train, start, COORDS, MAX_ITER, 1e-4)
-        sizes = kmeans_assign(train, centres, COORDS, distance_col=None).groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("size")).collect()
+        centres, _ = kmeans_lloyd(points, first_points(points, COORDS, K), COORDS, MAX_ITER, 1e-4, weight_col="n")
+        sizes = kmeans_assign(points, centres, COORDS, distance_col=None).groupBy("cluster").agg(
+            F.sum("n").alias("size")).collect()
     finally:
-        train.unpersist()
+        points.unpersist()
     by_cluster = {r["cluster"]: r["size"] for r in sizes}
     schema = StructType([StructField("cluster", IntegerType(), False), StructField("lat", DoubleType(), False),
                          StructField("lon", DoubleType(), False), StructField("size", LongType(), False)])

@@ -93,7 +93,7 @@ def text_clusters(spark: SparkSession, data_dir: str, centres_dir: str | None =
     (as ``bucket, value`` entries) and the scored test posts are saved.
     """
     vectors, vocabulary = _post_vectors(spark, data_dir)
-    data = vectors.repartition(spark.sparkContext.defaultParallelism).persist()
+    data = vectors.persist()
     try:
         km = KMeans(k=K, seed=SPLIT_SEED, maxIter=MAX_ITER, initSteps=5, featuresCol="features",
                     predictionCol="raw_cluster")

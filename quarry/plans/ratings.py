@@ -30,6 +30,7 @@ from quarry.operators.recommendation import (
 )
 from quarry.operators.relational import build_lookup, drop_header, latest_by, with_once
 from quarry.operators.sampling import train_validation_test
+from quarry.session import stored
 from quarry.sources.sinks import sink_overwrite
 from quarry.sources.tables import read_table
 
@@ -224,12 +225,12 @@ def ratings_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = raw.groupBy("user_id", "movie_id", "rating", "rated_at", "reason").agg(F.count(F.lit(1)).alias("c"))
     c, reason = F.col("c"), F.col("reason")
     rows_part = groups.agg(
-        F.sum(c).alias("rows"),
+        F.coalesce(F.sum(c), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(F.col("rating").isNull(), c)), F.lit(0)).alias("null_rating"),
         F.coalesce(F.sum(F.when(F.col("rating").isNotNull() & ((F.col("rating") < 0.5) | (F.col("rating") > 5.0)), c)),
                    F.lit(0)).alias("out_of_range"),
         F.coalesce(F.sum(F.when(F.col("rated_at").isNull(), c)), F.lit(0)).alias("null_time"),
-        (F.sum(c) - F.count(F.lit(1))).alias("exact_copies"),
+        F.coalesce(F.sum(c) - F.count(F.lit(1)), F.lit(0)).alias("exact_copies"),
         F.coalesce(F.sum(F.when(reason.isNull(), c)), F.lit(0)).alias("_valid"),
     ).withColumn("_k", F.lit(0))
     clean = clean_ratings_from(read_table(spark, data_dir, "ratings")).select("movie_id")
@@ -332,6 +333,14 @@ def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(items.select(F.lit("movie").alias("kind"), "id", "features")))
 
 
+def run_als_factors(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Save the factors of that fit as ``user_factors`` and ``movie_factors``."""
+    factors = stored(als_fit_factors(spark, data_dir), "factors")
+    for kind in ("user", "movie"):
+        sink_overwrite(factors.where(F.col("kind") == kind).drop("kind"), f"{out_dir}/{kind}_factors")
+    return factors
+
+
 # DuckDB SQL stating the same results, over the raw ``ratings`` and ``movie_lines`` tables.
 _CLEAN_RATINGS_SQL = """
 WITH v AS (SELECT * FROM ratings WHERE rating BETWEEN 0.5 AND 5.0 AND rated_at IS NOT NULL),

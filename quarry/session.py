@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "quarry",
@@ -35,17 +36,17 @@ def build_session(master: str | None = None, app_name: str = "quarry",
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
-    The location is read from the session (``spark.checkpoint.dir``, else the
-    context's checkpoint folder), so the same job finds its earlier state
-    after a restart.  Only a local-mode session without one gets
-    a fresh temporary folder, because there driver and executors share a disk.
+    The location is read from ``spark.checkpoint.dir``, so the same job finds
+    its earlier state after a restart.  Only a local-mode session may leave it
+    unset: driver and executors then share a disk, and the context's checkpoint
+    folder or a fresh temporary one will do.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    base = sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    base = base or sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="quarry-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
@@ -68,3 +69,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder, unique to this run, under the shared location."""
     return shared_dir(spark, "quarry-runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared location and read it back.
+
+    The plan that made it isn't run again, a lost executor loses nothing, and the planner
+    knows the table's real size: it broadcasts a small one and splits hot keys of a large one.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

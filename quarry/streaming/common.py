@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,33 +12,27 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from quarry.session import shared_dir
 
 # Bump when a job's state or output layout changes, so old checkpoints are not reused.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
-def file_stream(spark: SparkSession, folder: str, glob: str, schema: StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """New parquet files matching ``glob`` in ``folder``, oldest first, as a stream."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
 
-
-def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The arriving files of one raw table in a landing folder.
 
-    Files named ``<table>*.parquet`` belong to the table (``<table>.parquet``
-    and later deliveries such as ``<table>-0002.parquet``); the schema is
-    taken from the files already there.
+    Files and folders named ``<table>*.parquet`` belong to the table
+    (``<table>.parquet`` and later deliveries such as ``<table>-0002.parquet``);
+    the schema is taken from what is already there.
     """
-    glob = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(data_dir).schema
-    return file_stream(spark, data_dir, glob, schema, max_files_per_trigger)
+    path = f"{data_dir.rstrip('/')}/{table}*.parquet"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable state and output folder of one job over one source."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    """Stable state and output folder of one job over one source, named as given."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
     return shared_dir(spark, "quarry-streams", STATE_VERSION, job, tag)
 
 
@@ -62,6 +55,16 @@ def batch_writer(out_dir: str):
     return write
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """All batches written by ``batch_writer``, with ``batch_id`` (empty when none yet)."""
     full = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])

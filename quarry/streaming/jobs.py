@@ -8,8 +8,6 @@ returns the kept table.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +21,14 @@ from quarry.operators.text import inverted_index, remove_stopwords, term_counts,
 from quarry.plans import bookings, mail, pickups, ratings
 from quarry.plans.corpus import stopwords
 from quarry.streaming.common import (
+    FILES_PER_BATCH,
     SNAPSHOT_EVERY,
     batch_writer,
     job_dir,
     kept_table,
     latest_per_key,
     logged_batch_writer,
+    read_if_written,
     run_available,
     table_stream,
 )
@@ -48,9 +48,10 @@ def destination_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_destination_counts(spark: SparkSession, data_dir: str, state_dir: str,
-                           snapshot_every: int = SNAPSHOT_EVERY) -> None:
+                           snapshot_every: int = SNAPSHOT_EVERY,
+                           files_per_batch: int = FILES_PER_BATCH) -> None:
     """Running bookings per destination of complete records, emitted in update mode."""
-    lines = table_stream(spark, data_dir, "booking_lines")
+    lines = table_stream(spark, data_dir, "booking_lines", files_per_batch)
     complete = bookings.booking_fields(lines).where(F.size("fields") == bookings.COMPLETE_FIELDS)
     counts = complete.groupBy(F.get(F.col("fields"), 2).alias("tolocation")).agg(
         F.count(F.lit(1)).alias("bookings"))
@@ -80,10 +81,11 @@ def pickup_cluster_counts_table(spark: SparkSession, state_dir: str) -> DataFram
 
 
 def run_pickup_cluster_counts(spark: SparkSession, data_dir: str, state_dir: str,
-                              centres: list[tuple[float, float]], snapshot_every: int = SNAPSHOT_EVERY) -> None:
+                              centres: list[tuple[float, float]], snapshot_every: int = SNAPSHOT_EVERY,
+                              files_per_batch: int = FILES_PER_BATCH) -> None:
     """Valid pickups per nearest fixed centre.  Seen line ids are kept in the
     streaming state, so re-delivered copies and restarts never count twice."""
-    raw = table_stream(spark, data_dir, "pickups")
+    raw = table_stream(spark, data_dir, "pickups", files_per_batch)
     valid = pickups.classify_pickups(raw).where("valid").select(
         "line_id", F.col("la").cast("double").alias("lat"), F.col("lo").cast("double").alias("lon"))
     unique = valid.dropDuplicates(["line_id"])
@@ -97,15 +99,14 @@ def _saved_centres(spark: SparkSession, data_dir: str, state_dir: str) -> list[t
     """The fixed centres, computed once and kept beside the job's state so a
     restart scores against the same model."""
     path = f"{state_dir}/centres"
-    try:
-        rows = spark.read.parquet(path).orderBy("cluster").collect()
-        return [(r["lat"], r["lon"]) for r in rows]
-    except Exception:
-        centres = pickups.fixed_centres(pickups.valid_pickups(spark, data_dir))
-        frame = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(centres)],
-                                      "cluster int, lat double, lon double")
-        frame.write.mode("overwrite").parquet(path)
-        return centres
+    saved = read_if_written(spark, path)
+    if saved is not None:
+        return [(r["lat"], r["lon"]) for r in saved.orderBy("cluster").collect()]
+    centres = pickups.fixed_centres(pickups.valid_pickups(spark, data_dir))
+    frame = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(centres)],
+                                  "cluster int, lat double, lon double")
+    frame.write.parquet(path)
+    return centres
 
 
 def stream_pickup_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +132,14 @@ def corpus_postings_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return kept_table(spark, state_dir, "postings", POSTING_SCHEMA, _postings)
 
 
-def run_corpus_index(spark: SparkSession, data_dir: str, state_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+def run_corpus_index(spark: SparkSession, data_dir: str, state_dir: str, snapshot_every: int = SNAPSHOT_EVERY,
+                     files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append the (path, term, n) postings of newly arrived files, stop words removed.
 
     Paths already indexed are remembered in the streaming state, so a file
     delivered again is not counted twice.
     """
-    files = table_stream(spark, data_dir, "corpus_files").dropDuplicates(["path"])
+    files = table_stream(spark, data_dir, "corpus_files", files_per_batch).dropDuplicates(["path"])
     words = stopwords(spark, data_dir)
     sink = logged_batch_writer(spark, state_dir, "postings", POSTING_SCHEMA, _postings, snapshot_every)
 
@@ -160,14 +162,13 @@ def stream_corpus_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def _saved_weights(spark: SparkSession, data_dir: str, state_dir: str) -> np.ndarray:
     """The gradient-step spam model, trained once and kept beside the job's state."""
     path = f"{state_dir}/model"
-    try:
-        rows = spark.read.parquet(path).orderBy("bucket").collect()
-        return np.array([r["weight"] for r in rows])
-    except Exception:
-        weights, _ = mail.train_gd_model(spark, data_dir)
-        frame = spark.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], "bucket int, weight double")
-        frame.write.mode("overwrite").parquet(path)
-        return weights
+    saved = read_if_written(spark, path)
+    if saved is not None:
+        return np.array([r["weight"] for r in saved.orderBy("bucket").collect()])
+    weights, _ = mail.train_gd_model(spark, data_dir)
+    frame = spark.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], "bucket int, weight double")
+    frame.write.parquet(path)
+    return weights
 
 
 def run_spam_scoring(spark: SparkSession, data_dir: str, state_dir: str, weights) -> None:
@@ -198,7 +199,8 @@ def _current(df: DataFrame) -> DataFrame:
     return latest_by(df, ratings.PAIR, ["rated_at", "rating"], ["rating", "rated_at"])
 
 
-def run_ratings_merge(spark: SparkSession, data_dir: str, state_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+def run_ratings_merge(spark: SparkSession, data_dir: str, state_dir: str, snapshot_every: int = SNAPSHOT_EVERY,
+                      files_per_batch: int = FILES_PER_BATCH) -> None:
     """Merge rating batches into the current-ratings table.
 
     Each batch writes its rejected rows to the quarantine and its per-pair
@@ -206,7 +208,7 @@ def run_ratings_merge(spark: SparkSession, data_dir: str, state_dir: str, snapsh
     by (rated_at, rating), an order-free rule, so late rows never overwrite
     newer ones and a replayed batch changes nothing.
     """
-    stream = table_stream(spark, data_dir, "ratings")
+    stream = table_stream(spark, data_dir, "ratings", files_per_batch)
     quarantine = f"{state_dir}/quarantine"
     changes = logged_batch_writer(spark, state_dir, "changes", RATING_SCHEMA, _current, snapshot_every)
 
@@ -236,4 +238,4 @@ def ratings_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Where a job keeps its checkpoint and outputs for a data folder."""
-    return job_dir(spark, job, os.path.abspath(data_dir))
+    return job_dir(spark, job, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import bisect
 
-from quarry.operators.clustering import first_distinct_points
+from quarry.operators.clustering import distinct_points, first_points
 from quarry.plans import bookings, corpus, pickups, ratings
 from tests.oracle import duck_rows
 
@@ -49,12 +49,13 @@ def test_top_terms_cover_every_clear_heavy_hitter(spark, sf001):
             assert term in got
 
 
-def test_first_distinct_points_probe_grows_and_falls_back(spark):
+def test_first_points_are_distinct_and_in_order(spark):
     # Made-up points: many copies of two points before the others appear.
     rows = [(i, 0.0, 0.0) for i in range(300)] + [(300 + i, 1.0, 1.0) for i in range(300)] + \
            [(600 + i, float(i), 2.0) for i in range(50)]
     df = spark.createDataFrame(rows, "id long, x double, y double")
     expected = [(0.0, 0.0), (1.0, 1.0)] + [(float(i), 2.0) for i in range(3)]
-    assert first_distinct_points(df, ["x", "y"], "id", 5, probe=16, max_probe=4096) == expected
-    assert first_distinct_points(df, ["x", "y"], "id", 5, probe=16, max_probe=64) == expected
-    assert len(first_distinct_points(df, ["x", "y"], "id", 100, probe=16)) == 52
+    points = distinct_points(df, ["x", "y"], "id")
+    assert first_points(points, ["x", "y"], 5) == expected
+    assert len(first_points(points, ["x", "y"], 100)) == 52
+    assert points.agg({"n": "sum"}).first()[0] == 650

@@ -41,6 +41,7 @@ CASES = [
     (corpus.corpus_term_counts, corpus.CORPUS_TERM_COUNTS_SQL),
     (corpus.corpus_terms_without_stopwords, corpus.CORPUS_TERMS_WITHOUT_STOPWORDS_SQL),
     (corpus.corpus_stopword_tokens, corpus.CORPUS_STOPWORD_TOKENS_SQL),
+    (corpus.text_index_term_positions, corpus.TEXT_INDEX_TERM_POSITIONS_SQL),
     (corpus.text_index_by_term, corpus.TEXT_INDEX_BY_TERM_SQL),
     (corpus.text_index_by_file_as_written, corpus.TEXT_INDEX_BY_FILE_AS_WRITTEN_SQL),
     (corpus.formatted_postings, corpus.FORMATTED_POSTINGS_SQL),

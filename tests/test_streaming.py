@@ -39,10 +39,10 @@ def test_destination_counts_survive_restarts(spark, sf0001, landing):
     n = pq.read_metadata(os.path.join(sf0001, "booking_lines.parquet")).num_rows
     state = tempfile.mkdtemp(prefix="quarry-state-")
     _deliver(sf0001, "booking_lines", landing, 0, n // 2, 2, "a")
-    jobs.run_destination_counts(spark, landing, state, snapshot_every=2)
+    jobs.run_destination_counts(spark, landing, state, snapshot_every=2, files_per_batch=1)
     _deliver(sf0001, "booking_lines", landing, n // 2, n, 3, "b")
-    jobs.run_destination_counts(spark, landing, state, snapshot_every=2)
-    jobs.run_destination_counts(spark, landing, state, snapshot_every=2)
+    jobs.run_destination_counts(spark, landing, state, snapshot_every=2, files_per_batch=1)
+    jobs.run_destination_counts(spark, landing, state, snapshot_every=2, files_per_batch=1)
     assert os.path.isdir(os.path.join(state, "counts_snapshots"))
     got = jobs.destination_counts_table(spark, state)
     expected = bookings.complete_destination_counts(spark.read.parquet(os.path.join(sf0001, "booking_lines.parquet")))
@@ -55,9 +55,9 @@ def test_pickup_counts_ignore_redelivered_copies(spark, sf0001, landing):
     valid = pickups.valid_pickups(spark, sf0001)
     centres = pickups.fixed_centres(valid)
     _deliver(sf0001, "pickups", landing, 0, n // 2, 2, "a")
-    jobs.run_pickup_cluster_counts(spark, landing, state, centres, snapshot_every=3)
+    jobs.run_pickup_cluster_counts(spark, landing, state, centres, snapshot_every=3, files_per_batch=1)
     _deliver(sf0001, "pickups", landing, 0, n, 3, "again")
-    jobs.run_pickup_cluster_counts(spark, landing, state, centres, snapshot_every=3)
+    jobs.run_pickup_cluster_counts(spark, landing, state, centres, snapshot_every=3, files_per_batch=1)
     got = jobs.pickup_cluster_counts_table(spark, state)
     from quarry.operators.clustering import kmeans_assign
     expected = kmeans_assign(valid, centres, ["lat", "lon"], distance_col=None).groupBy("cluster").count()
@@ -70,9 +70,9 @@ def test_corpus_index_counts_each_file_once(spark, sf0001, landing):
     import shutil
     shutil.copy(os.path.join(sf0001, "stop_list.parquet"), os.path.join(landing, "stop_list.parquet"))
     _deliver(sf0001, "corpus_files", landing, 0, n // 2, 1, "a")
-    jobs.run_corpus_index(spark, landing, state, snapshot_every=2)
+    jobs.run_corpus_index(spark, landing, state, snapshot_every=2, files_per_batch=1)
     _deliver(sf0001, "corpus_files", landing, 0, n, 2, "b")
-    jobs.run_corpus_index(spark, landing, state, snapshot_every=2)
+    jobs.run_corpus_index(spark, landing, state, snapshot_every=2, files_per_batch=1)
     postings = jobs.corpus_postings_table(spark, state)
     expected = corpus.corpus_terms_without_stopwords(spark, sf0001)
     assert _rows(postings, ["path", "term", "n"]) == _rows(expected, ["path", "term", "n"])
@@ -82,10 +82,10 @@ def test_ratings_merge_keeps_the_latest_rating(spark, sf0001, landing):
     n = pq.read_metadata(os.path.join(sf0001, "ratings.parquet")).num_rows
     state = tempfile.mkdtemp(prefix="quarry-state-")
     _deliver(sf0001, "ratings", landing, n // 2, n, 2, "late-first")
-    jobs.run_ratings_merge(spark, landing, state, snapshot_every=3)
+    jobs.run_ratings_merge(spark, landing, state, snapshot_every=3, files_per_batch=1)
     _deliver(sf0001, "ratings", landing, 0, n // 2, 2, "early-second")
-    jobs.run_ratings_merge(spark, landing, state, snapshot_every=3)
-    jobs.run_ratings_merge(spark, landing, state, snapshot_every=3)
+    jobs.run_ratings_merge(spark, landing, state, snapshot_every=3, files_per_batch=1)
+    jobs.run_ratings_merge(spark, landing, state, snapshot_every=3, files_per_batch=1)
     assert os.path.isdir(os.path.join(state, "changes_snapshots"))
     cols = ["user_id", "movie_id", "rating", "rated_at"]
     assert _rows(jobs.current_ratings(spark, state), cols) == _rows(ratings.clean_ratings(spark, sf0001), cols)
@@ -135,9 +135,9 @@ def test_ratings_merge_survives_a_failure_inside_a_batch(spark, sf0001, landing,
 
     monkeypatch.setattr(jobs, "logged_batch_writer", flaky)
     with pytest.raises(Exception):
-        jobs.run_ratings_merge(spark, landing, state)
+        jobs.run_ratings_merge(spark, landing, state, files_per_batch=1)
     assert failed == [1]
-    jobs.run_ratings_merge(spark, landing, state)
+    jobs.run_ratings_merge(spark, landing, state, files_per_batch=1)
     cols = ["user_id", "movie_id", "rating", "rated_at"]
     assert _rows(jobs.current_ratings(spark, state), cols) == _rows(ratings.clean_ratings(spark, sf0001), cols)
     rejected = spark.read.parquet(f"{state}/quarantine").count()
