@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
-from quarry.session import new_run_dir
+from quarry.session import new_run_dir, stored
 from quarry.sources.tables import read_table
 
 REVISIT_BYTES = 1000
