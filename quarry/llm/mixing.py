@@ -29,11 +29,13 @@ SHARE = 0.5
 
 
 def topic_of(text: Column) -> Column:
-    """A rough topic from the form of the text, for tables that have no topic column."""
-    words = F.greatest(F.regexp_count(text, F.lit(r"\s+")), F.lit(1))
-    return (F.when(F.regexp_count(text, F.lit(r"\|")) * 4 > words, "table")
-            .when(F.regexp_count(text, F.lit(r"[#*$%&<>!]")) * 4 > words, "notice")
-            .otherwise("prose"))
+    """A rough topic from the form of the text, for tables that have no topic column.
+
+    Marks are dense if there is one for every 24 bytes, about four words.
+    """
+    dense = lambda marks: F.regexp_count(text, F.lit(marks)) * 24 > F.octet_length(text)
+    return (F.when(~dense(r"[|#*$%&<>!]"), "prose").when(dense(r"\|"), "table")
+            .when(text.isNotNull(), "notice").otherwise("prose"))
 
 
 def rake(tokens: np.ndarray, targets: list[np.ndarray], share: float = 1.0, tolerance: float = 1e-9,
