@@ -97,11 +97,19 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archive(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The archive as two tables: ``headers`` of all records, and ``payloads`` once by digest."""
+    """The archive as two tables: ``headers`` of all records, and ``payloads`` once by digest.
+
+    Payloads have their size and SHA-1 beside them, so a reader of those alone never moves the
+    bytes.  Only payloads that several records carry are brought together to keep one of each.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     records = files.mapInArrow(_parse, "id long, record_type string, refers_to long, digest string, header string, payload binary")
-    payloads = records.where("payload is not null").select("digest", "payload").dropDuplicates(["digest"])
-    return records.drop("payload"), stored(payloads, "payloads")
+    held = records.where("payload is not null").select("digest", "payload")
+    repeated = stored(held.groupBy("digest").count().where("count > 1").select("digest"), "repeated")
+    once = held.join(repeated, "digest", "left_anti").union(
+        held.join(repeated, "digest", "left_semi").dropDuplicates(["digest"]))
+    return records.drop("payload"), stored(once.select(
+        "*", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_sha1")), "payloads")
 
 
 def full_records(headers: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -114,5 +122,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "archive")
     write_archive(read_table(spark, data_dir, "pages"), path)
     return full_records(*read_archive(spark, path)).select(
-        F.col("id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"), "record_type", "refers_to")
+        F.col("id").alias("page_id"), "payload_bytes", F.col("payload_sha1").alias("payload_digest"), "record_type", "refers_to")
