@@ -45,8 +45,10 @@ _SPELLED = re.compile(rf"(?<!\w){_NUMBER}(?:[\s,.-]+{_NUMBER}(?!\w)){{6,}}", re.
 _WORD = re.compile(_NUMBER + r"(?!\w)", re.IGNORECASE)
 
 _PLUS = re.compile(r"(?<!\w)plus\s+(?=[0-9])", re.IGNORECASE)
-_AT = re.compile(r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[\w-]+(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+|\.)\w)", re.IGNORECASE)
-_DOT = re.compile(r"(?<=\w)(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)(?=\w)", re.IGNORECASE)
+# A dot in brackets or spelled out.  A bare "at" counts only before a name with such a dot: "look at example.org" has no address.
+_HIDDEN_DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+_AT = re.compile(rf"\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[\w-]+(?:\.[\w-]+)*{_HIDDEN_DOT}\w)", re.IGNORECASE)
+_DOT = re.compile(rf"(?<=\w){_HIDDEN_DOT}(?=\w)", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:

@@ -168,6 +168,7 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, docs, empty):
     # invented addresses and numbers
     ("write to ann.b@mail.example.org today", "email", "ann.b@mail.example.org"),
     ("write to ann (at) example [dot] org today", "email", "ann (at) example [dot] org"),
+    ("write to ann at mail.example dot org today", "email", "ann at mail.example dot org"),
     ("write to аnn@exаmple.org", "email", "аnn@exаmple.org"),
     ("host 10.0.0.255 is up", "ip", "10.0.0.255"),
     ("pay 4111 1111 1111 1111 now", "card", "4111 1111 1111 1111"),
@@ -183,6 +184,7 @@ def test_personal_data_spans_refer_to_the_original(text, kind, hidden):
 
 
 def test_texts_without_personal_data_stay_as_they_are(docs):
+    assert not any(personal_data.find_identifiers("look at example.org, at the red dot [at] the top")[1].values())
     got = personal_data.identifiers(docs, ["doc_id"]).collect()
     texts = dict(_texts())
     assert all(r.spans == "" and r.redacted == texts[r.kept_columns.doc_id] for r in got if r.kept_columns.doc_id)
