@@ -11,8 +11,9 @@ Texts that agree in all slots of a band are candidates.  A candidate counts only
 Jaccard similarity of the shingle sets reaches the threshold.  Texts with equal words are
 collapsed first, and a band's members are compared with one of them, never with each other:
 the work is in proportion to the members, and a group of copies of any size is spread out.
-Classes that share a band without a link yet are compared again, with other leaders, until no
-comparison joins any more.
+Classes that share a band without a link yet are compared again.  The next leader comes from the
+smallest class of the band, so that a few texts beside a large group soon meet all of it.  The search
+ends when no band holds two classes that could still meet, or after several turns without a new link.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ THRESHOLD = 0.8
 BANDS = 28
 BAND_SLOTS = 5
 TYPICAL_BYTES = 30.0
+#: Turns without a new link after which the search ends.
+PATIENCE = 3
 
 
 def _elements(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,20 +138,14 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sets = stored(map_blocks(ids.join(banded.select("id").distinct(), "id", "left_semi"), "text", ["id"],
                              "shingles binary", _shingle_sets).dropDuplicates(["id"]), "shingles")
 
-    labels = banded.select(F.col("id").alias("node"), F.col("id").alias("label")).distinct()
+    # in the first turn every text is a class of its own, and the smallest id leads its band
+    placed = banded.withColumn("label", F.col("id"))
+    leaders = stored(banded.groupBy("band").agg(F.min("id").alias("leader"))
+                     .withColumn("leader_label", F.col("leader")), "leaders")
     links = compared = None
-    turn = 0
+    fruitless = 0
     while True:
-        # the leader of a band: its smallest id under an order that differs each time
-        mask = F.lit(0 if turn == 0 else (turn * BASE) & ((1 << 62) - 1)).cast("long")
-        placed = banded.join(labels.withColumnRenamed("node", "id"), "id")
-        leaders = stored(placed.groupBy("band").agg(
-            F.min(F.col("id").bitwiseXOR(mask)).alias("leader"), F.min("label").alias("low"),
-            F.max("label").alias("high")).where("low < high")
-            .select("band", F.col("leader").bitwiseXOR(mask).alias("leader")), "leaders")
-        pairs = (placed.join(leaders, "band")
-                 .join(labels.select(F.col("node").alias("leader"), F.col("label").alias("leader_label")), "leader")
-                 .where("label != leader_label")
+        pairs = (placed.join(leaders, "band").where("label != leader_label")
                  .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -156,14 +153,30 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         found = stored(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
                        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
                        .select("a", "b", "x", "y").mapInArrow(_verify(threshold), "a long, b long"), "found")
-        if turn and found.limit(1).count() == 0:
-            break
-        links = found if links is None else links.union(found)
         compared = pairs if compared is None else compared.union(pairs)
-        joined = components(links)
-        labels = stored(labels.select("node").join(joined, "node", "left")
-                        .select("node", F.coalesce("label", "node").alias("label")), "classes")
-        turn += 1
+        if links is None or found.limit(1).count():
+            links = found if links is None else links.union(found)
+            labels = components(links)
+            fruitless = 0
+        else:
+            fruitless += 1
+        if fruitless == PATIENCE:
+            break
+        # a leader has met all of its band and leaves it; the next comes from the band's smallest class
+        order = F.xxhash64("band")
+        rest = (placed.drop("label")
+                .join(leaders.select("band", F.col("leader").alias("id")), ["band", "id"], "left_anti")
+                .join(labels.withColumnRenamed("node", "id"), "id", "left")
+                .select("band", "id", F.coalesce("label", "id").alias("label")))
+        leaders = stored(rest.groupBy("band", "label").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.col("id").bitwiseXOR(order)).alias("leader"))
+            .groupBy("band").agg(F.count(F.lit(1)).alias("classes"), F.min(F.struct("n", "leader", "label")).alias("next"))
+            .where("classes > 1")
+            .select("band", F.col("next.leader").bitwiseXOR(order).alias("leader"),
+                    F.col("next.label").alias("leader_label")), "leaders")
+        if not leaders.limit(1).count():
+            break
+        placed = stored(rest.join(leaders.select("band"), "band"), "bands")
 
     classes = (members.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
                .select("id", F.coalesce("label", "first_id").alias("class_id")))

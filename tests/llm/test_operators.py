@@ -118,6 +118,26 @@ def test_near_duplicates_match_the_exact_similarity(docs, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def test_drifting_copies_stay_linked_beside_a_similar_group(spark):
+    """Each made-up text changes one more word; a jump of 16 words parts the texts into two classes."""
+    words = [f"w{i}" for i in range(320)]
+    texts = {}
+    for i in range(6):
+        changed = i + (16 if i >= 4 else 0)
+        texts[i] = [f"new{j}" if j % 5 == 0 and j < 5 * changed else w for j, w in enumerate(words)]
+    sets = {i: {tuple(t[j : j + 5]) for j in range(len(t) - 4)} for i, t in texts.items()}
+    expected = {i: i for i in texts}
+    for i in texts:
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                old, new = max(expected[i], expected[j]), min(expected[i], expected[j])
+                expected = {k: new if v == old else v for k, v in expected.items()}
+    assert set(expected.values()) == {0, 4}
+    rows = [(i, " ".join(t)) for i, t in texts.items()]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == expected
+
+
 def test_signatures_agree_as_often_as_the_weighted_similarity():
     rng = np.random.default_rng(3)
     values = rng.integers(1, 1 << 62, 300).astype(np.uint64)
