@@ -11,9 +11,9 @@ Texts that agree in all slots of a band are candidates.  A candidate counts only
 Jaccard similarity of the shingle sets reaches the threshold.  Texts with equal words are
 collapsed first, and a band's members are compared with one of them, never with each other:
 the work is in proportion to the members, and a group of copies of any size is spread out.
-Classes that share a band without a link yet are compared again.  The next leader comes from the
-smallest class of the band, so that a few texts beside a large group soon meet all of it.  The search
-ends when no band holds two classes that could still meet, or after several turns without a new link.
+Classes that share a band without a link yet are compared again.  The next leaders come from the
+smallest classes of the band, so that a few texts beside a large group soon meet all of it.  The search
+ends when no band holds two classes that could still meet, or after a turn without a new link.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ THRESHOLD = 0.8
 BANDS = 28
 BAND_SLOTS = 5
 TYPICAL_BYTES = 30.0
-#: Turns without a new link after which the search ends.
-PATIENCE = 3
+#: Leaders that a band gets in each turn after the first.
+LEADERS = 8
 
 
 def _elements(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +143,6 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     leaders = stored(banded.groupBy("band").agg(F.min("id").alias("leader"))
                      .withColumn("leader_label", F.col("leader")), "leaders")
     links = compared = None
-    fruitless = 0
     while True:
         pairs = (placed.join(leaders, "band").where("label != leader_label")
                  .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
@@ -154,29 +153,27 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
                        .select("a", "b", "x", "y").mapInArrow(_verify(threshold), "a long, b long"), "found")
         compared = pairs if compared is None else compared.union(pairs)
-        if links is None or found.limit(1).count():
-            links = found if links is None else links.union(found)
-            labels = components(links)
-            fruitless = 0
-        else:
-            fruitless += 1
-        if fruitless == PATIENCE:
+        if links is not None and not found.limit(1).count():
             break
-        # a leader has met all of its band and leaves it; the next comes from the band's smallest class
-        order = F.xxhash64("band")
+        links = found if links is None else links.union(found)
+        labels = components(links)
+        # leaders have met all of their band and leave it; the next come from the band's smallest classes
+        orders = [F.xxhash64("band", F.lit(i)) for i in range(LEADERS)]
         rest = (placed.drop("label")
                 .join(leaders.select("band", F.col("leader").alias("id")), ["band", "id"], "left_anti")
                 .join(labels.withColumnRenamed("node", "id"), "id", "left")
                 .select("band", "id", F.coalesce("label", "id").alias("label")))
-        leaders = stored(rest.groupBy("band", "label").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.col("id").bitwiseXOR(order)).alias("leader"))
-            .groupBy("band").agg(F.count(F.lit(1)).alias("classes"), F.min(F.struct("n", "leader", "label")).alias("next"))
-            .where("classes > 1")
-            .select("band", F.col("next.leader").bitwiseXOR(order).alias("leader"),
-                    F.col("next.label").alias("leader_label")), "leaders")
+        lowest = [F.min(F.col("id").bitwiseXOR(order)).bitwiseXOR(order).alias(f"leader{i}")
+                  for i, order in enumerate(orders)]
+        smallest = [F.min(F.struct("n", F.col("label").bitwiseXOR(order).alias("place"), "label",
+                                   F.col(f"leader{i}").alias("leader"))) for i, order in enumerate(orders)]
+        leaders = stored(rest.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"), *lowest)
+                         .groupBy("band").agg(F.count(F.lit(1)).alias("classes"), F.array(*smallest).alias("next"))
+                         .where("classes > 1").select("band", F.explode("next").alias("next"))
+                         .select("band", "next.leader", F.col("next.label").alias("leader_label")).distinct(), "leaders")
         if not leaders.limit(1).count():
             break
-        placed = stored(rest.join(leaders.select("band"), "band"), "bands")
+        placed = stored(rest.join(leaders, "band", "left_semi"), "bands")
 
     classes = (members.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
                .select("id", F.coalesce("label", "first_id").alias("class_id")))
