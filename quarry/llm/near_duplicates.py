@@ -12,8 +12,13 @@ Jaccard similarity of the shingle sets reaches the threshold.  Texts with equal
 collapsed first, and a band's members are compared with one of them, never with each other:
 the work is in proportion to the members, and a group of copies of any size is spread out.
 Classes that share a band without a link yet are compared again.  The next leaders come from the
-smallest classes of the band, so that a few texts beside a large group soon meet all of it.  The search
-ends when no band holds two classes that could still meet, or after a turn without a new link.
+smallest classes of the band, so that a few texts beside a large group soon meet all of it.  These
+turns end when no band holds two classes that could still meet, or after one without a new link.
+
+What is left in the second case are mostly looser variants of each other, and any two of them may
+still be similar enough.  They are compared through their rarest common shingle, which must come
+early in both texts for a similar pair, and by a bound from short bit patterns of their sets.  Neither
+test ever drops a pair that reaches the threshold, so no link between texts of a band is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ BAND_SLOTS = 5
 TYPICAL_BYTES = 30.0
 #: Leaders that a band gets in each turn after the first.
 LEADERS = 8
+#: Longs in the bit pattern of a shingle set.
+PATTERN_LONGS = 8
 
 
 def _elements(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,6 +123,53 @@ def _verify(threshold: float):
     return run
 
 
+def _patterns(batches):
+    """Each set's size and bit pattern; a bit tells whether an odd number of shingles falls on it."""
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch["shingles"]]
+        odd = [np.bincount(x % (64 * PATTERN_LONGS), minlength=64 * PATTERN_LONGS) & 1 for x in sets]
+        bits = [np.packbits(x.astype(np.uint8)).view(np.int64) for x in odd]
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array([len(x) for x in sets], pa.int64()),
+                                          pa.array(bits, pa.list_(pa.int64()))], names=["id", "size", "bits"])
+
+
+def _spread(batches):
+    """A row for each shingle of each set."""
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.int32) for x in batch["shingles"]]
+        rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        values = np.concatenate([*sets, np.empty(0, np.int32)])
+        yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(rows)), pa.array(values)], names=["id", "shingle"])
+
+
+def similar_pairs(sets: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different labels, among them all that reach the threshold.
+
+    With the shingles of all sets in one order, rarest first, a pair's common shingles all lie at or
+    after the first of them, so that one leaves room for enough others in both sets.  Shingles that
+    differ in two bit patterns are at least as many as the bits that do.
+    """
+    spread = stored(sets.select("id", "shingles").mapInArrow(_spread, "id long, shingle int"), "spread")
+    shared = spread.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    early = (spread.join(shared, "shingle").groupBy("id")
+             .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+             .join(sets.select("id", "shingles").mapInArrow(_patterns, "id long, size long, bits array<long>"), "id")
+             .join(labels, "id")
+             .select("id", "label", "size", "bits", F.size("shared").alias("n_shared"),
+                     F.posexplode("shared").alias("at", "shingle"))
+             .select("id", "label", "size", "bits", "shingle.shingle", (F.col("n_shared") - F.col("at")).alias("room"))
+             .where(F.col("room") >= threshold * F.col("size") - 1e-6))
+    early = stored(early, "early")
+    x, y = early.alias("x"), early.alias("y")
+    both = F.col("x.size") + F.col("y.size")
+    differing = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(PATTERN_LONGS)), F.lit(0))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
+                   & (F.col("x.label") != F.col("y.label"))
+                   & (F.least("x.room", "y.room") >= threshold / (1 + threshold) * both - 1e-6)
+                   & (differing <= (1 - threshold) / (1 + threshold) * both + 1e-6))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
 def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       threshold: float = THRESHOLD) -> DataFrame:
     """One row for each document: ``doc_id``, its class (the smallest id in it) and the class size.
@@ -138,6 +192,11 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sets = stored(map_blocks(ids.join(banded.select("id").distinct(), "id", "left_semi"), "text", ["id"],
                              "shingles binary", _shingle_sets).dropDuplicates(["id"]), "shingles")
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        return stored(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+                      .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+                      .select("a", "b", "x", "y").mapInArrow(_verify(threshold), "a long, b long"), "found")
+
     # in the first turn every text is a class of its own, and the smallest id leads its band
     placed = banded.withColumn("label", F.col("id"))
     leaders = stored(banded.groupBy("band").agg(F.min("id").alias("leader"))
@@ -149,11 +208,13 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
-        found = stored(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-                       .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-                       .select("a", "b", "x", "y").mapInArrow(_verify(threshold), "a long, b long"), "found")
+        found = verified(pairs)
         compared = pairs if compared is None else compared.union(pairs)
         if links is not None and not found.limit(1).count():
+            left = stored(placed.select("id", "label").distinct(), "left")
+            found = verified(stored(similar_pairs(sets.join(left, "id", "left_semi"), left, threshold), "pairs"))
+            if found.limit(1).count():
+                labels = components(links.union(found))
             break
         links = found if links is None else links.union(found)
         labels = components(links)

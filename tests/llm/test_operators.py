@@ -138,6 +138,20 @@ def test_drifting_copies_stay_linked_beside_a_similar_group(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == expected
 
 
+def test_similar_texts_are_linked_inside_a_looser_group(spark, monkeypatch):
+    """Made-up variants of one text, each with ten words of its own; only texts 2i and 2i + 1 share four of them."""
+    monkeypatch.setattr(near_duplicates, "LEADERS", 1)
+    rng = random.Random(3)
+    rows = []
+    for i in range(200):
+        places = rng.sample(range(0, 600, 5), 16)
+        for j, changed in enumerate([places[:10], places[:4] + places[10:]] if 100 <= i < 104 else [places[:10]]):
+            new = {p: f"new{i}-{p}" for p in changed}
+            rows.append((2 * i + j, " ".join(new.get(p, f"w{p}") for p in range(600))))
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_signatures_agree_as_often_as_the_weighted_similarity():
     rng = np.random.default_rng(3)
     values = rng.integers(1, 1 << 62, 300).astype(np.uint64)
