@@ -49,6 +49,8 @@ _PLUS = re.compile(r"(?<!\w)plus\s+(?=[0-9])", re.IGNORECASE)
 _HIDDEN_DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 _AT = re.compile(rf"\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[\w-]+(?:\.[\w-]+)*{_HIDDEN_DOT}\w)", re.IGNORECASE)
 _DOT = re.compile(rf"(?<=\w){_HIDDEN_DOT}(?=\w)", re.IGNORECASE)
+# Every match of _AT and _DOT holds one of these or the word "dot".
+_BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:
@@ -114,9 +116,9 @@ def _ascii(m: re.Match) -> list[tuple[str, int, int]]:
 def find_disguised(text: str) -> dict[str, list[Span]]:
     """Identifiers that only the rewritten text shows, as spans of the original."""
     found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
-    low = text.lower()
+    low = text.casefold()
     foreign = not text.isascii() and _FOREIGN.search(text)
-    if not (foreign or "dot" in low or "at)" in low or "at]" in low or "(@" in low or "[@" in low or _SPELLED.search(text)):
+    if not (foreign or "dot" in low or "plus" in low and _PLUS.search(text) or _BRACKETED.search(text) or _SPELLED.search(text)):
         return found
     new = Rewritten(text)
     if foreign:

@@ -204,7 +204,13 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, docs, empty):
     ("write to ann (at) example [dot] org today", "email", "ann (at) example [dot] org"),
     ("write to ann at mail.example dot org today", "email", "ann at mail.example dot org"),
     ("write to аnn@exаmple.org", "email", "аnn@exаmple.org"),
+    ("write to joe@example[.]com today", "email", "joe@example[.]com"),
+    ("write to joe {at} example.com today", "email", "joe {at} example.com"),
+    ("write to joe <at> example.com today", "email", "joe <at> example.com"),
+    ("write to joe ( at ) example.com today", "email", "joe ( at ) example.com"),
     ("host 10.0.0.255 is up", "ip", "10.0.0.255"),
+    ("host 10[.]0[.]0[.]5 is up", "ip", "10[.]0[.]0[.]5"),
+    ("call plus 49 170 1234567 now", "phone", "plus 49 170 1234567"),
     ("pay 4111 1111 1111 1111 now", "card", "4111 1111 1111 1111"),
     ("pay ４１１１１１１１１１１１１１１１ now", "card", "４１１１１１１１１１１１１１１１"),
     ("call +1 (555) 010-9999 now", "phone", "+1 (555) 010-9999"),
