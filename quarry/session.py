@@ -80,3 +80,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class RunTables:
+    """Tables that one run writes under the shared location and removes when it is done with them."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.path = spark, new_run_dir(spark, job)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once and read it back, as ``stored`` does."""
+        df.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def remove(self, *names: str) -> None:
+        """Delete tables of this run that no later step reads."""
+        for name in names:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
