@@ -47,7 +47,7 @@ def strip_quotes(c: Column | str) -> Column:
 
 def trim_blanks(c: Column | str) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+\z", "")
 
 
 def fill_empty(c: Column | str, default: str = "null") -> Column:

@@ -12,16 +12,29 @@ from quarry.functions.strings import java_split
 
 
 def token_buckets(df: DataFrame, text_col: str, num_features: int = 1000,
-                  out_col: str = "buckets") -> DataFrame:
-    """Each row's space tokens mapped to Java-hash buckets, one array per row.
+                  out_col: str = "buckets", hash: str = "java") -> DataFrame:
+    """Each row's space tokens mapped to hash buckets, one array per row.
+
+    ``hash`` is that of ``hashing_tf``; with ``"murmur3"`` the buckets come in ascending order.
 
     This is the compact form the linear models work on: a model's margin is a
     fold over the array and needs no shuffle.
     """
+    if hash == "murmur3":
+        counts = _murmur_counts(df, text_col, num_features)
+        repeated = F.transform("_v", lambda n, i: F.array_repeat(i.cast("int"), n.cast("int")))
+        return counts.withColumn(out_col, F.flatten(repeated)).drop("_v")
     tokens = java_split(F.col(text_col), " ")
     return df.withColumn(out_col, F.transform(tokens, lambda t: java_bucket(t, num_features)))
 
 
+def _murmur_counts(df: DataFrame, text_col: str, num_features: int) -> DataFrame:
+    """Add ``_v``, the number of tokens in each Murmur3 bucket."""
+    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
+    counts = tf.transform(df.withColumn("_tokens", java_split(F.col(text_col), " ")))
+    return counts.withColumn("_v", vector_to_array("_tf")).drop("_tokens", "_tf")
+
+
 def hashing_tf(df: DataFrame, text_col: str, key_col: str, num_features: int = 1000,
                hash: str = "java") -> DataFrame:
     """Raw token counts per hashed bucket: ``(key, bucket, n)`` rows.
@@ -35,9 +48,7 @@ def hashing_tf(df: DataFrame, text_col: str, key_col: str, num_features: int = 1
         exploded = rows.select(key_col, F.explode("buckets").alias("bucket"))
         return exploded.groupBy(key_col, "bucket").agg(F.count(F.lit(1)).alias("n"))
     if hash == "murmur3":
-        tokens = df.select(key_col, java_split(F.col(text_col), " ").alias("_tokens"))
-        tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
-        dense = tf.transform(tokens).select(key_col, vector_to_array("_tf").alias("_v"))
+        dense = _murmur_counts(df.select(key_col, text_col), text_col, num_features)
         cells = F.transform("_v", lambda n, i: F.struct(i.cast("int").alias("bucket"), n.cast("long").alias("n")))
         return dense.select(key_col, F.inline(F.filter(cells, lambda c: c["n"] > 0)))
     raise ValueError(f"hash must be java or murmur3, not {hash!r}")

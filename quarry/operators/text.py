@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,29 @@ def forward_index(counts: DataFrame, key_col: str = "path", term_col: str = "ter
     return counts.groupBy(key_col).agg(postings.alias("postings"))
 
 
+def phrase_hits(files: DataFrame, phrases: DataFrame, key_col: str = "path", text_col: str = "text") -> DataFrame:
+    """Where phrases occur: ``phrase``, the file's key, ``hits`` and ``first_pos``.
+
+    ``phrases`` has terms joined by single spaces in ``phrase``; repeats count once.  Occurrences
+    may overlap.  Each run of as many terms as some phrase has is counted within its file before
+    it meets the phrases, so neither a common phrase nor common words multiply rows.
+    """
+    wanted = phrases.select("phrase").where(F.col("phrase") != "").distinct()
+    sizes = [r[0] for r in wanted.select(F.size(F.split("phrase", " ")).alias("n")).distinct().collect()]
+    terms = files.select(key_col, split_terms(F.col(text_col)).alias("terms"))
+    runs = []
+    for n in sorted(sizes):
+        starts = F.sequence(F.lit(0), F.size("terms") - n)
+        run = F.transform(starts, lambda i: F.array_join(F.slice("terms", i + 1, F.lit(n)), " "))
+        runs.append(terms.where(F.size("terms") >= n).select(key_col, F.posexplode(run).alias("pos", "phrase")))
+    if not runs:
+        return terms.limit(0).select(F.lit("").alias("phrase"), key_col, F.lit(0).cast("long").alias("hits"),
+                                     F.lit(0).alias("first_pos"))
+    counted = reduce(DataFrame.union, runs).groupBy("phrase", key_col).agg(
+        F.count(F.lit(1)).alias("hits"), F.min("pos").cast("int").alias("first_pos"))
+    return counted.join(wanted, "phrase", "left_semi")
+
+
 def format_postings(index: DataFrame, key_col: str = "term") -> DataFrame:
     """Render ``(key,(a,1), (b,2))`` lines from a postings index."""
     inner = index.schema["postings"].dataType.elementType.names

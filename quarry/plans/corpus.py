@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import top_k
+from quarry.operators.ranking import top_k, top_k_by_group
 from quarry.operators.text import (
     format_postings,
     forward_index,
     inverted_index,
     keep_listed_terms,
     load_stopwords as stopwords_from_lines,
+    phrase_hits,
     remove_stopwords,
     term_counts,
     tokenize_words,
@@ -127,6 +128,25 @@ def top_terms_without_stopwords(spark: SparkSession, data_dir: str, k: int = 20)
     return top_k(totals, [F.col("total").desc(), F.col("term").asc()], k, "rank").select("rank", "term", "total")
 
 
+def corpus_file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms that say most about each file: frequent in it, but in few other files.
+
+    A term's score is its count in the file times ``ln((files + 1) / (files with the term + 1))``.
+    """
+    files = corpus(spark, data_dir).count()
+    counts = corpus_terms_without_stopwords(spark, data_dir)
+    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    scored = counts.join(spread, "term").withColumn(
+        "score", F.col("n") * F.log(F.lit(files + 1.0) / (F.col("with_term") + 1)))
+    order = [F.round("score", 9).desc(), F.col("term").asc()]
+    return top_k_by_group(scored, ["path"], order, k).select("path", "rank", "term", "n", "score")
+
+
+def search_phrases(spark: SparkSession, data_dir: str, phrases: DataFrame) -> DataFrame:
+    """Files that hold each phrase of a list (column ``phrase``, terms joined by single spaces)."""
+    return phrase_hits(corpus(spark, data_dir), phrases)
+
+
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` commonest terms (stop words included) with their counts.
 
@@ -174,6 +194,14 @@ FROM kept GROUP BY term
 TERM_DOCUMENT_FREQUENCY_SQL = _CORPUS_SQL + """
 SELECT term, count(*) AS files, sum(n)::BIGINT AS total FROM kept GROUP BY term
 """
+CORPUS_FILE_KEYWORDS_SQL = _CORPUS_SQL + """
+, spread AS (SELECT term, count(*) AS with_term FROM kept GROUP BY term),
+scored AS (SELECT path, term, n, n * ln(((SELECT count(*) FROM corpus_files) + 1) / (with_term + 1)) AS score
+           FROM kept JOIN spread USING (term)),
+ranked AS (SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY round(score, 9) DESC, term) AS INTEGER) AS rank,
+                  term, n, score FROM scored)
+SELECT * FROM ranked WHERE rank <= 10
+"""
 TOP_TERMS_WITHOUT_STOPWORDS_SQL = _CORPUS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY total DESC, term) AS INTEGER) AS rank, term, total
 FROM (SELECT term, sum(n)::BIGINT AS total FROM kept GROUP BY term ORDER BY total DESC, term LIMIT 20)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import numpy as np
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -55,10 +56,10 @@ def with_split(df: DataFrame) -> DataFrame:
     return assign_parts(df, ["mail_id"], [TRAIN_SHARE, 1 - TRAIN_SHARE], ["train", "test"], SPLIT_SEED)
 
 
-def mail_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_table(spark: SparkSession, data_dir: str, hash: str = "java") -> DataFrame:
     """Each mail with its label, part and token bucket array."""
     mails = _mails(spark, data_dir).select("mail_id", "folder", "text")
-    return token_buckets(with_split(labelled(mails)), "text", NUM_FEATURES).select(
+    return token_buckets(with_split(labelled(mails)), "text", NUM_FEATURES, hash=hash).select(
         "mail_id", "label", "part", "buckets")
 
 
@@ -88,13 +89,13 @@ def mail_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(_mails(spark, data_dir).select("mail_id")).select("mail_id", "part")
 
 
-def train_gd_model(spark: SparkSession, data_dir: str) -> tuple[np.ndarray, DataFrame]:
+def train_gd_model(spark: SparkSession, data_dir: str, hash: str = "java") -> tuple[np.ndarray, DataFrame]:
     """Fit the gradient-step model; returns the weights and the mail table.
 
     Only the training rows' buckets and labels are cached, for the
     iterations; scoring afterwards reads the mails once more.
     """
-    mails = mail_table(spark, data_dir)
+    mails = mail_table(spark, data_dir, hash)
     weights, _ = logreg_gd_fit(mails.where(F.col("part") == "train"), NUM_FEATURES, ITERATIONS)
     return weights, mails
 
@@ -104,15 +105,15 @@ def _weights_frame(spark: SparkSession, weights) -> DataFrame:
     return spark.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], schema)
 
 
-def _test_scores(spark: SparkSession, data_dir: str):
-    weights, mails = train_gd_model(spark, data_dir)
+def _test_scores(spark: SparkSession, data_dir: str, hash: str = "java"):
+    weights, mails = train_gd_model(spark, data_dir, hash)
     scored = logreg_predict(mails.where(F.col("part") == "test"), weights)
     return weights, mails, scored
 
 
-def spam_filter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def spam_filter_accuracy(spark: SparkSession, data_dir: str, hash: str = "java") -> DataFrame:
     """Held-out accuracy of the gradient-step model: train_rows, test_rows, correct, accuracy."""
-    weights, mails, _ = _test_scores(spark, data_dir)
+    weights, mails, _ = _test_scores(spark, data_dir, hash)
     scored = logreg_predict(mails, weights)
     test = F.col("part") == "test"
     return scored.agg(
@@ -122,6 +123,31 @@ def spam_filter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("accuracy", F.when(F.col("test_rows") > 0, F.col("correct") / F.col("test_rows")))
 
 
+def spam_filter_murmur_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``spam_filter_accuracy`` with Murmur3 buckets, to compare the two hashes on equal terms."""
+    return spam_filter_accuracy(spark, data_dir, "murmur3")
+
+
+def spam_filter_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the filter does to held-out mail: spam caught, ham lost, and how well scores separate them.
+
+    ``auc`` is the share of pairs of a spam and a ham mail in which the spam scores higher, ties
+    counting half; scores are equal if they agree to nine decimals.
+    """
+    _, _, scored = _test_scores(spark, data_dir)
+    scored = scored.select("label", "prediction", F.round("margin", 9).alias("score")).persist()
+    try:
+        spam, ham = F.col("label") == 1, F.col("label") == 0
+        counts = scored.agg(F.count_if(spam), F.count_if(ham), F.count_if(spam & (F.col("prediction") == 1)),
+                            F.count_if(ham & (F.col("prediction") == 1))).first()
+        auc = None
+        if counts[0] and counts[1]:  # numBins=0: from all distinct scores
+            auc = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame([(*counts, auc)], "spam long, ham long, caught_spam long, lost_ham long, auc double")
+
+
 def spam_accuracy_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct test predictions divided by the training count."""
     weights, mails, _ = _test_scores(spark, data_dir)

@@ -212,12 +212,17 @@ def _centre_table(spark: SparkSession, centres, names=("lat", "lon")) -> DataFra
     return spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(centres)], schema)
 
 
+def _fixed_start_fit(points: DataFrame) -> list[tuple[float, ...]]:
+    """Final centres of Lloyd's k-means from the first distinct points in line order."""
+    return kmeans_lloyd(points, first_points(points, COORDS, K), COORDS, MAX_ITER, 1e-4, weight_col="n")[0]
+
+
 def pickup_kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lloyd's k-means (k=20) on training rows from the first 20 distinct
     training points; final centres with their training sizes."""
     points = distinct_points(training_pickups(spark, data_dir), COORDS, "line_id").persist()
     try:
-        centres, _ = kmeans_lloyd(points, first_points(points, COORDS, K), COORDS, MAX_ITER, 1e-4, weight_col="n")
+        centres = _fixed_start_fit(points)
         sizes = kmeans_assign(points, centres, COORDS, distance_col=None).groupBy("cluster").agg(
             F.sum("n").alias("size")).collect()
     finally:
@@ -229,6 +234,27 @@ def pickup_kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def pickup_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when rides are wanted: pickups per cluster, weekday (1 is Monday) and hour.
+
+    The clusters are those of ``pickup_kmeans_fixed_start``.  All valid pickups with a time
+    count, training and test rows alike.  Weekday and hour are those of the clock time in the
+    files, whatever the session's time zone.
+    """
+    points = distinct_points(training_pickups(spark, data_dir), COORDS, "line_id").persist()
+    try:
+        centres = _fixed_start_fit(points)
+    finally:
+        points.unpersist()
+    timed = valid_pickups(spark, data_dir).where(F.col("pickup_at").isNotNull())
+    hours = F.floor(F.unix_seconds("pickup_at") / 3600)
+    counts = kmeans_assign(timed, centres, COORDS, distance_col=None).groupBy(
+        "cluster", (F.pmod(F.floor(hours / 24) + 3, F.lit(7)) + 1).cast("int").alias("weekday"),
+        F.pmod(hours, F.lit(24)).cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("pickups"))
+    return counts.join(F.broadcast(_centre_table(spark, centres)), "cluster").select(
+        "cluster", "weekday", "hour", "lat", "lon", "pickups")
+
+
 def assigned_test_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test pickups with their nearest fixed centre and the distance to it."""
     split = split_pickups(spark, data_dir)

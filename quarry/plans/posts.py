@@ -7,16 +7,18 @@ quoting.  ``date`` is ``M/d/yyyy H:m:s`` wall-clock text read in UTC.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from quarry.functions.strings import csv_fields, strip_quotes
+from quarry.functions.strings import csv_fields, split_terms, strip_quotes
 from quarry.functions.timestamps import parse_mdy_time
 from quarry.operators.features import bucket_count_vectors, hashing_tf, l2_normalize_rows, token_buckets
+from quarry.operators.ranking import top_k_by_group
 from quarry.operators.relational import drop_header, with_once
 from quarry.operators.sampling import assign_parts
+from quarry.operators.text import load_stopwords, remove_stopwords
 from quarry.sources.sinks import sink_overwrite
 from quarry.sources.tables import read_table
 
@@ -75,13 +77,31 @@ def post_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _post_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
-    """Posts with text, their part and L2-normalised bucket count vectors."""
+    """Posts with text (``data``), their part and L2-normalised bucket count vectors."""
     posts = parse_posts(spark, data_dir).where(F.col("data").isNotNull()).select("line_id", "data")
     parts = assign_parts(posts, ["line_id"], [TRAIN_SHARE, 1 - TRAIN_SHARE], ["train", "test"], SPLIT_SEED)
-    with_buckets = token_buckets(parts, "data", NUM_FEATURES).select("line_id", "part", "buckets")
+    with_buckets = token_buckets(parts, "data", NUM_FEATURES).select("line_id", "part", "data", "buckets")
     return bucket_count_vectors(with_buckets, normalize=True)
 
 
+def _fit_clusters(data: DataFrame) -> tuple[KMeansModel, dict[int, tuple[int, int]], list[int]]:
+    """Fit on the training rows: the model, training and test posts of each of its clusters, and
+    its clusters in the order of their final numbers (descending training size)."""
+    km = KMeans(k=K, seed=SPLIT_SEED, maxIter=MAX_ITER, initSteps=5, featuresCol="features",
+                predictionCol="raw_cluster")
+    model = km.fit(data.where(F.col("part") == "train"))
+    sizes = model.transform(data).groupBy("raw_cluster").agg(
+        F.count_if(F.col("part") == "train"), F.count_if(F.col("part") == "test")).collect()
+    by_raw = {raw: (train, test) for raw, train, test in sizes}
+    order = sorted(range(len(model.clusterCenters())), key=lambda c: (-by_raw.get(c, (0, 0))[0], c))
+    return model, by_raw, order
+
+
+def _renumber(order: list[int]) -> Column:
+    """The final number of ``raw_cluster``."""
+    return F.element_at(F.array(*[F.lit(order.index(c)) for c in range(len(order))]), F.col("raw_cluster") + 1)
+
+
 def text_clusters(spark: SparkSession, data_dir: str, centres_dir: str | None = None,
                   scored_dir: str | None = None) -> DataFrame:
     """k-means (k=20, seed 5043) of post features fitted on training posts.
@@ -93,26 +113,16 @@ def text_clusters(spark: SparkSession, data_dir: str, centres_dir: str | None =
     (as ``bucket, value`` entries) and the scored test posts are saved.
     """
     vectors, vocabulary = _post_vectors(spark, data_dir)
-    data = vectors.persist()
+    data = vectors.drop("data").persist()
     try:
-        km = KMeans(k=K, seed=SPLIT_SEED, maxIter=MAX_ITER, initSteps=5, featuresCol="features",
-                    predictionCol="raw_cluster")
-        model = km.fit(data.where(F.col("part") == "train"))
-        scored = model.transform(data)
-        sizes = scored.groupBy("raw_cluster").agg(
-            F.count_if(F.col("part") == "train").alias("train_size"),
-            F.count_if(F.col("part") == "test").alias("test_size")).collect()
-        by_raw = {r["raw_cluster"]: (r["train_size"], r["test_size"]) for r in sizes}
-        k = len(model.clusterCenters())
-        order = sorted(range(k), key=lambda c: (-by_raw.get(c, (0, 0))[0], c))
+        model, by_raw, order = _fit_clusters(data)
         if centres_dir:
             entries = [(new, vocabulary[j], float(v)) for new, raw in enumerate(order)
                        for j, v in enumerate(model.clusterCenters()[raw]) if v != 0.0]
             sink_overwrite(spark.createDataFrame(entries, "cluster int, bucket int, value double"), centres_dir)
         if scored_dir:
-            renumber = F.element_at(F.array(*[F.lit(order.index(c)) for c in range(k)]), F.col("raw_cluster") + 1)
-            sink_overwrite(scored.where(F.col("part") == "test").select("line_id", renumber.alias("cluster")),
-                           scored_dir)
+            test = model.transform(data).where(F.col("part") == "test")
+            sink_overwrite(test.select("line_id", _renumber(order).alias("cluster")), scored_dir)
     finally:
         data.unpersist()
     schema = StructType([StructField("cluster", IntegerType(), False), StructField("train_size", LongType(), False),
@@ -121,6 +131,27 @@ def text_clusters(spark: SparkSession, data_dir: str, centres_dir: str | None =
     return spark.createDataFrame(rows, schema)
 
 
+def text_cluster_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """What each text cluster is about: the ``k`` terms that most of its posts hold, stop words apart.
+
+    The clusters and their numbers are those of ``text_clusters``.
+    """
+    vectors, _ = _post_vectors(spark, data_dir)
+    data = vectors.drop("data").persist()
+    try:
+        model, by_raw, order = _fit_clusters(data)
+    finally:
+        data.unpersist()
+    posts = model.transform(vectors).select(_renumber(order).alias("cluster"), "data")
+    terms = posts.select("cluster", F.explode(F.array_distinct(split_terms("data"))).alias("term"))
+    counts = terms.groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("posts"))
+    counts = remove_stopwords(counts, load_stopwords(read_table(spark, data_dir, "stop_list")))
+    top = top_k_by_group(counts, ["cluster"], [F.col("posts").desc(), F.col("term").asc()], k)
+    sizes = spark.createDataFrame([(new, sum(by_raw.get(raw, (0, 0)))) for new, raw in enumerate(order)],
+                                  "cluster int, cluster_posts long")
+    return top.join(F.broadcast(sizes), "cluster").select("cluster", "rank", "term", "posts", "cluster_posts")
+
+
 # DuckDB SQL stating the same results, over the raw ``post_lines`` table.
 _POSTS_SQL = r"""
 WITH heads AS (SELECT file_name, lower(arg_min(line, line_id)) AS h FROM post_lines GROUP BY file_name),

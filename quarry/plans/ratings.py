@@ -26,7 +26,9 @@ from quarry.operators.recommendation import (
     als_grid_search,
     als_predict,
     factor_tables,
+    recommend,
     rmse,
+    similar_items,
 )
 from quarry.operators.relational import build_lookup, drop_header, latest_by, with_once
 from quarry.operators.sampling import train_validation_test
@@ -308,6 +310,32 @@ def rating_model_test_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
                                    result["rmse"])], schema)
 
 
+def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` movies that each user would rate highest among those they have not rated.
+
+    Predictions come from the best model of the settings grid.  Users and movies without a
+    training rating are unknown to it and absent.
+    """
+    split = split_ratings(spark, data_dir).persist()
+    try:
+        _, model = _grid_on(split)
+        if model is None:
+            return spark.createDataFrame([], "user_id long, rank int, movie_id long, title string, score double")
+        users, movies = factor_tables(model)
+        top = stored(recommend(users, movies, split.select(*PAIR), k), "recommendations")
+    finally:
+        split.unpersist()
+    return top.join(parse_movies(spark, data_dir), "movie_id", "left").select(
+        "user_id", "rank", "movie_id", "title", "score")
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each movie the ``k`` movies most alike in who rated them and how highly, with titles."""
+    titles = parse_movies(spark, data_dir).withColumnRenamed("movie_id", "similar_id")
+    return similar_items(clean_ratings(spark, data_dir), k).join(titles, "similar_id", "left").select(
+        "movie_id", "rank", "similar_id", "title", "common_users", "score")
+
+
 def run_rating_model(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The rating model job: grid results and the best model's factors, saved."""
     split = split_ratings(spark, data_dir).persist()
@@ -426,6 +454,18 @@ SELECT CAST(row_number() OVER (ORDER BY ratings DESC, st.movie_id) AS INTEGER) A
 FROM st LEFT JOIN movies USING (movie_id)
 """
 
+SIMILAR_MOVIES_SQL = _CLEAN_RATINGS_SQL + _MOVIES_SQL + """
+, norms AS (SELECT movie_id, sqrt(sum(rating * rating)) AS norm FROM clean GROUP BY movie_id),
+pairs AS (SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS common_users, sum(a.rating * b.rating) AS product
+          FROM clean a JOIN clean b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+scored AS (SELECT p.*, product / (x.norm * y.norm) AS score
+           FROM pairs p JOIN norms x ON x.movie_id = p.movie_id JOIN norms y ON y.movie_id = p.similar_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 9) DESC, similar_id) AS INTEGER) AS rank
+           FROM scored)
+SELECT r.movie_id, rank, similar_id, title, common_users, score
+FROM ranked r LEFT JOIN movies m ON m.movie_id = r.similar_id WHERE rank <= 10
+"""
+
 RATINGS_VALIDATION_REPORT_SQL = _CLEAN_RATINGS_SQL + _MOVIES_SQL + """
 SELECT (SELECT count(*) FROM ratings) AS rows,
        (SELECT count(*) FROM ratings WHERE rating IS NULL) AS null_rating,

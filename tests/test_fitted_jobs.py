@@ -116,3 +116,61 @@ def test_rating_model_grid_and_factors(spark, sf0001):
     assert users.count() == users.distinct().count() == train.select("user_id").distinct().count()
     assert factors.where(F.size("features") != 8).count() == 0
     assert factors.where(F.exists("features", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))).count() == 0
+
+
+def test_recommendations_follow_the_best_model(spark, sf0001):
+    split = ratings.split_ratings(spark, sf0001)
+    rated = {(r.user_id, r.movie_id) for r in split.collect()}
+    train = split.where("part = 'train'")
+    users = {r.user_id for r in train.collect()}
+    movies = {r.movie_id for r in train.collect()}
+    titles = {r.movie_id: r.title for r in ratings.parse_movies(spark, sf0001).collect()}
+    by_user: dict[int, list] = {}
+    for r in ratings.movie_recommendations(spark, sf0001).collect():
+        by_user.setdefault(r.user_id, []).append(r)
+        assert (r.user_id, r.movie_id) not in rated and r.movie_id in movies and r.title == titles.get(r.movie_id)
+    for user in users:
+        left = len(movies - {m for u, m in rated if u == user})
+        rows = sorted(by_user.pop(user, []), key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, min(10, left) + 1))
+        assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
+    assert not by_user
+
+
+def test_text_cluster_terms_describe_the_same_clusters(spark, sf0001):
+    sizes = {r.cluster: r.train_size + r.test_size for r in posts.text_clusters(spark, sf0001).collect()}
+    rows = posts.text_cluster_terms(spark, sf0001).orderBy("cluster", "rank").collect()
+    assert rows and all(r.posts <= r.cluster_posts == sizes[r.cluster] for r in rows)
+    for a, b in zip(rows, rows[1:]):
+        assert a.cluster < b.cluster or (b["rank"] == a["rank"] + 1 and (-a.posts, a.term) < (-b.posts, b.term))
+
+
+def test_demand_by_hour_counts_every_timed_pickup(spark, sf0001):
+    valid = pickups.valid_pickups(spark, sf0001).where("pickup_at IS NOT NULL")
+    hours = {(r.weekday, r.hour): r.n for r in valid.select(
+        (F.weekday("pickup_at") + 1).alias("weekday"), F.hour("pickup_at").alias("hour")).groupBy("weekday", "hour").agg(
+        F.count("*").alias("n")).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")  # clock times must not move with it
+    try:
+        rows = pickups.pickup_demand_by_hour(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got: dict = {}
+    for r in rows:
+        got[r.weekday, r.hour] = got.get((r.weekday, r.hour), 0) + r.pickups
+    assert got == hours
+    centres = {(r.cluster, r.lat, r.lon) for r in pickups.pickup_kmeans_fixed_start(spark, sf0001).collect()}
+    assert {(r.cluster, r.lat, r.lon) for r in rows} <= centres
+
+
+def test_spam_filter_errors_agree_with_all_pairs(spark, sf0001):
+    _, _, scored = mail._test_scores(spark, sf0001)
+    rows = [(r.label, r.prediction, round(r.margin, 9)) for r in scored.collect()]
+    spam, ham = [s for y, _, s in rows if y == 1], [s for y, _, s in rows if y == 0]
+    got = mail.spam_filter_errors(spark, sf0001).first()
+    assert (got.spam, got.ham) == (len(spam), len(ham))
+    assert got.caught_spam == sum(y == p == 1 for y, p, _ in rows) and got.lost_ham == sum(y == 0 < p for y, p, _ in rows)
+    wins = sum((a > b) + (a == b) / 2 for a in spam for b in ham)
+    assert got.auc == pytest.approx(wins / (len(spam) * len(ham)))
+    murmur = mail.spam_filter_murmur_accuracy(spark, sf0001).first()
+    assert murmur.test_rows == got.spam + got.ham and 0 <= murmur.accuracy <= 1

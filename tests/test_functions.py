@@ -112,3 +112,8 @@ def test_glob_to_regex():
     import re
     rx = re.compile(glob_to_regex("a*"))
     assert rx.match("a_000.txt") and rx.match("ab_1.txt") and not rx.match("A_1.txt") and not rx.match("b.txt")
+
+
+def test_trim_blanks_keeps_a_final_carriage_return(spark):
+    df = spark.createDataFrame([("\t the \t",), ("the \r",), (" a b ",)], "s string")
+    assert [r[0] for r in df.select(trim_blanks("s")).collect()] == ["the", "the \r", "a b"]

@@ -45,6 +45,7 @@ CASES = [
     (corpus.text_index_by_term, corpus.TEXT_INDEX_BY_TERM_SQL),
     (corpus.text_index_by_file_as_written, corpus.TEXT_INDEX_BY_FILE_AS_WRITTEN_SQL),
     (corpus.formatted_postings, corpus.FORMATTED_POSTINGS_SQL),
+    (corpus.corpus_file_keywords, corpus.CORPUS_FILE_KEYWORDS_SQL),
     (corpus.term_document_frequency, corpus.TERM_DOCUMENT_FREQUENCY_SQL),
     (corpus.top_terms_without_stopwords, corpus.TOP_TERMS_WITHOUT_STOPWORDS_SQL),
     (mail.mail_space_tokens, mail.MAIL_SPACE_TOKENS_SQL),
@@ -63,6 +64,7 @@ CASES = [
     (ratings.movie_rating_stats, ratings.MOVIE_RATING_STATS_SQL),
     (ratings.distinct_raters, ratings.DISTINCT_RATERS_SQL),
     (ratings.top_movies_by_ratings, ratings.TOP_MOVIES_BY_RATINGS_SQL),
+    (ratings.similar_movies, ratings.SIMILAR_MOVIES_SQL),
     (ratings.parse_movies, ratings.PARSE_MOVIES_SQL),
     (ratings.movie_lines_unquoted, ratings.MOVIE_LINES_UNQUOTED_SQL),
     (inventory.table_row_counts, inventory.TABLE_ROW_COUNTS_SQL),
