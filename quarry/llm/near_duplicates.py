@@ -12,8 +12,10 @@ Jaccard similarity of the shingle sets reaches the threshold.  Texts with equal
 collapsed first, and a band's members are compared with one of them, never with each other:
 the work is in proportion to the members, and a group of copies of any size is spread out.
 Classes that share a band without a link yet are compared again.  The next leaders come from the
-smallest classes of the band, so that a few texts beside a large group soon meet all of it.  These
-turns end when no band holds two classes that could still meet, or after one without a new link.
+smallest classes, so that a few texts beside a large group soon meet all of it.  All bands choose
+in the same few orders: bands with the same texts take the same leaders, and their comparisons are
+the same.  These turns end when no band holds two classes that could still meet, or after one
+without a new link.
 
 What is left in the second case are mostly looser variants of each other, and any two of them may
 still be similar enough.  They are compared through their rarest common shingle, which must come
@@ -219,22 +221,23 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         links = found if links is None else links.union(found)
         labels = components(links)
         # leaders have met all of their band and leave it; the next come from the band's smallest classes
-        orders = [F.xxhash64("band", F.lit(i)) for i in range(LEADERS)]
+        orders = [F.lit((i * BASE % (1 << 64)) >> 1) for i in range(LEADERS)]
+        class_sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
         rest = (placed.drop("label")
                 .join(leaders.select("band", F.col("leader").alias("id")), ["band", "id"], "left_anti")
-                .join(labels.withColumnRenamed("node", "id"), "id", "left")
-                .select("band", "id", F.coalesce("label", "id").alias("label")))
+                .join(labels.join(class_sizes, "label").withColumnRenamed("node", "id"), "id", "left")
+                .select("band", "id", F.coalesce("label", "id").alias("label"), F.coalesce("n", F.lit(1)).alias("n")))
         lowest = [F.min(F.col("id").bitwiseXOR(order)).bitwiseXOR(order).alias(f"leader{i}")
                   for i, order in enumerate(orders)]
         smallest = [F.min(F.struct("n", F.col("label").bitwiseXOR(order).alias("place"), "label",
                                    F.col(f"leader{i}").alias("leader"))) for i, order in enumerate(orders)]
-        leaders = stored(rest.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"), *lowest)
+        leaders = stored(rest.groupBy("band", "label", "n").agg(*lowest)
                          .groupBy("band").agg(F.count(F.lit(1)).alias("classes"), F.array(*smallest).alias("next"))
                          .where("classes > 1").select("band", F.explode("next").alias("next"))
                          .select("band", "next.leader", F.col("next.label").alias("leader_label")).distinct(), "leaders")
         if not leaders.limit(1).count():
             break
-        placed = stored(rest.join(leaders, "band", "left_semi"), "bands")
+        placed = stored(rest.drop("n").join(leaders, "band", "left_semi"), "bands")
 
     classes = (members.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
                .select("id", F.coalesce("label", "first_id").alias("class_id")))
@@ -252,4 +255,4 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without those that have an earlier near-duplicate; all columns stay."""
     later = duplicate_classes(docs).where("doc_id != class_id").select(F.col("doc_id").alias("later_id"))
-    return docs.join(later, docs["doc_id"] == F.col("later_id"), "left_anti")
+    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
