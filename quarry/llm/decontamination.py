@@ -83,5 +83,5 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """The documents without a benchmark passage; all columns stay."""
     found = stored(benchmark_overlaps(docs, read_table(spark, data_dir, "benchmark"))
                    .select(F.col("id").alias("bad_id"), F.col("version").alias("bad_version")).distinct(), "contaminated")
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("bad_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("bad_version")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["bad_id"])
+                     & (F.xxhash64(docs["text"]) == found["bad_version"]), "left_anti")

@@ -46,6 +46,8 @@ def trigram_features(block: Block) -> np.ndarray:
     slots = (codes[:-2] * np.uint32(40503) + codes[1:-1] * np.uint32(2654435) + codes[2:] * np.uint32(97)) * np.uint32(2654435761)
     slots = (slots >> np.uint32(21)).astype(np.int64)
     gaps = (codes[:-2] == 32) & (codes[1:-1] == 32)
+    last = np.concatenate([block.limits[1:] - 1, block.limits[1:] - 2])  # these reach into the next text
+    gaps[last[(last >= 0) & (last < len(gaps))]] = True
     for at in range(0, block.n, ROWS_AT_ONCE):
         end = min(at + ROWS_AT_ONCE, block.n)
         a, b = block.limits[at], max(block.limits[at], min(block.limits[end], len(slots)))
@@ -123,21 +125,23 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id",
-                       texts_per_language: int = 600, max_languages: int = 64) -> LanguageModel | None:
-    """Learn from about ``texts_per_language`` whole texts of each of the most common languages.
+                       texts_per_language: int = 600, most_texts: int = 40_000) -> LanguageModel | None:
+    """Learn from about ``texts_per_language`` whole texts of every language that has a label.
 
+    With very many languages each gets fewer, so that there are about ``most_texts`` in all.
     The sample is drawn by a hash of ``key``, so it is the same in every run.  Without any
     labelled text with letters, there is no model.
     """
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    counts = labelled.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).collect()
+    counts = labelled.groupBy(lang).count().collect()
     if not counts:
         return None
-    share = F.lit(0.0)
-    for name, n in counts:
-        share = F.when(F.col(lang) == name, min(1.0, texts_per_language / n)).otherwise(share)
+    texts_per_language = min(texts_per_language, max(5, most_texts // len(counts)))
+    shares = labelled.sparkSession.createDataFrame(
+        [(name, min(1.0, texts_per_language / n)) for name, n in counts], "of_lang string, share double")
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.where(draw < share).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    sample = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw"))
+    sample = sample.join(F.broadcast(shares), F.col("lang") == F.col("of_lang")).where("draw < share").select("lang", "text")
     sample = sample.limit(2 * texts_per_language * len(counts))
 
     def features(block: Block) -> tuple[None, list]:

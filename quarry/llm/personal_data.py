@@ -113,6 +113,11 @@ def _ascii(m: re.Match) -> list[tuple[str, int, int]]:
     return [(plain[:1] or char, 0, 1)]
 
 
+def _usual(word: str) -> str:
+    """Lower case, also for letters that equal another one only in upper case (long s, dotless i)."""
+    return word.upper().lower().replace("\u0307", "")
+
+
 def find_disguised(text: str) -> dict[str, list[Span]]:
     """Identifiers that only the rewritten text shows, as spans of the original."""
     found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
@@ -123,7 +128,7 @@ def find_disguised(text: str) -> dict[str, list[Span]]:
     new = Rewritten(text)
     if foreign:
         new.replace(_FOREIGN, _ascii)
-    new.replace(_SPELLED, lambda m: [(_VALUE[w[0].lower()], w.start() - m.start(), w.end() - m.start())
+    new.replace(_SPELLED, lambda m: [(_VALUE[_usual(w[0])], w.start() - m.start(), w.end() - m.start())
                                      for w in _WORD.finditer(m.string, m.start(), m.end())])
     new.replace(_PLUS, lambda m: [("+", 0, len(m[0]))])
     new.replace(_AT, lambda m: [("@", 0, len(m[0]))])

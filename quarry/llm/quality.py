@@ -4,7 +4,7 @@ Each document is measured and checked against rules.  Failures are counted for e
 column that names a document's origin).  Small hosts have noisy rates, so every rate is shrunk
 towards the mean of all hosts with a beta prior that is fitted to the hosts themselves.  The
 host's verdict then goes back to its documents: a host that is mostly junk loses all of them,
-and a suspect host loses those that fail any soft rule.
+and a suspect host loses those that fail any soft rule.  Documents of other hosts may fail one.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ def _measure(block: Block) -> tuple[None, list[np.ndarray]]:
     breaks = np.flatnonzero(block.data == 10)
     line_starts = np.union1d(block.limits[:-1], breaks + 1)
     line_starts = line_starts[line_starts < len(block.data)]
-    line_ends = np.append(line_starts[1:], len(block.data))
-    line_ends = line_ends - (block.data[line_ends - 1] == 10) if len(line_ends) else line_ends
+    line_ends = np.append(line_starts[1:], len(block.data))[: len(line_starts)]
+    line_ends = line_ends - (block.data[line_ends - 1] == 10)
     used = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[used], line_ends[used]
     rows = np.searchsorted(block.limits, line_starts, "right") - 1
@@ -80,12 +80,19 @@ def soft_failures(symbols_per_word: float = 0.5, repeated_lines: float = 0.3,
     return sum((r.cast("int") for r in rules[1:]), rules[0].cast("int"))
 
 
+def clear_junk(symbols_per_word: float = 1.0, repeated_lines: float = 0.6) -> Column:
+    """Mostly symbols, or mostly repeated lines: unfit whatever the host."""
+    return ((F.col("n_symbols") > symbols_per_word * F.col("n_words"))
+            | (F.col("n_dup_lines") > repeated_lines * F.greatest("n_lines", F.lit(1))))
+
+
 def host_verdicts(measured: DataFrame, host: str = "host", blocked_rate: float = 0.7,
-                  suspect_times: float = 2.0) -> DataFrame:
+                  suspect_spread: float = 1.0) -> DataFrame:
     """One row for each host: documents, failures, the shrunk failure rate and two verdicts.
 
     The beta prior has the mean and the spread of the hosts' rates (method of moments).  With
-    one host or no spread, it weighs as much as 1,000 documents.
+    one host or no spread, it weighs as much as 1,000 documents.  A host is suspect if its rate
+    lies more than ``suspect_spread`` standard deviations of the prior above the mean.
     """
     failed = F.col("base_failed") | (F.col("n_soft") > 0)
     hosts = stored(measured.groupBy(host).agg(
@@ -95,18 +102,19 @@ def host_verdicts(measured: DataFrame, host: str = "host", blocked_rate: float =
                              F.var_pop(rate)).first()
     mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
     weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread else 1000.0
+    suspect = mean + suspect_spread * (mean * (1 - mean) / (weight + 1)) ** 0.5
     shrunk = (F.col("host_failed") + mean * weight) / (F.col("host_documents") + weight)
     return (hosts.withColumn("host_rate", shrunk)
             .withColumn("host_blocked", F.col("host_rate") > blocked_rate)
-            .withColumn("host_suspect", F.col("host_rate") > F.least(F.lit(suspect_times * mean), F.lit(blocked_rate))))
+            .withColumn("host_suspect", F.col("host_rate") > min(suspect, blocked_rate)))
 
 
 def judge_documents(docs: DataFrame, keep: list[str], host: str = "source", text: str = "text",
-                    max_soft: int = 0) -> DataFrame:
+                    max_soft: int = 1) -> DataFrame:
     """Columns ``keep`` of every document with its measures and verdict.
 
-    ``kept`` is false if a base rule fails, the host is blocked, more than ``max_soft`` soft
-    rules fail, or the host is suspect and any soft rule fails.  Documents without a host form
+    ``kept`` is false if a base rule fails, the document is clear junk, the host is blocked, more than
+    ``max_soft`` soft rules fail, or the host is suspect and any soft rule fails.  Documents without a host form
     one host.  Rows stay apart when repeated; an empty table gives an empty result.
     """
     packed = docs.select(F.struct(*keep).alias("kept_columns"), F.col(host).cast("string").alias("host"),
@@ -118,7 +126,7 @@ def judge_documents(docs: DataFrame, keep: list[str], host: str = "source", text
 
     hosts = host_verdicts(measured(["host"])).withColumnRenamed("host", "of_host")
     judged = measured(["kept_columns", "host"]).join(hosts, F.col("host").eqNullSafe(F.col("of_host")), "left")
-    bad = (F.col("base_failed") | F.col("host_blocked") | (F.col("n_soft") > max_soft)
+    bad = (F.col("base_failed") | clear_junk() | F.col("host_blocked") | (F.col("n_soft") > max_soft)
            | (F.col("host_suspect") & (F.col("n_soft") > 0)))
     return judged.withColumn("kept", ~bad).drop("of_host")
 
