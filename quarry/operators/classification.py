@@ -40,19 +40,14 @@ def _weights_literal(w) -> tuple[Column, str]:
 
 
 def _fold_margin(buckets_col: str, weights) -> Column:
-    """Sum of the weights of every token's bucket, in the weights' own type."""
-    w, acc_type = _weights_literal(weights)
-    return F.aggregate(F.col(buckets_col), F.lit(0).cast(acc_type),
-                       lambda acc, b: (acc + F.element_at(w, b + 1)).cast(acc_type))
-
-
-def margin_expr(buckets_col: str, weights) -> Column:
-    """``w . x`` for a row whose features are its token bucket array.
+    """``w . x`` for a row whose features are its token bucket array, in the weights' own type.
 
     Summing the weight of every token's bucket equals the dot product with the
     per-bucket counts, and needs no shuffle.
     """
-    return _fold_margin(buckets_col, weights).cast("double")
+    w, acc_type = _weights_literal(weights)
+    return F.aggregate(F.col(buckets_col), F.lit(0).cast(acc_type),
+                       lambda acc, b: (acc + F.element_at(w, b + 1)).cast(acc_type))
 
 
 def logreg_gd_fit(train: DataFrame, num_features: int = 1000, iterations: int = 100,
@@ -66,10 +61,14 @@ def logreg_gd_fit(train: DataFrame, num_features: int = 1000, iterations: int =
     t > 1, stop when |w' - w| < tol max(|w'|, 1).  No intercept.
 
     ``train`` holds one row per training example with its bucket array (an
-    example may have none).  Its two needed columns are persisted for the
-    iterations, in the partitions of the scan.
+    example may have none).  Each example's buckets are counted once; the
+    steps then work on as many numbers as it has different buckets.  The
+    counts are persisted for the iterations, in the partitions of the scan.
     """
-    picked = train.select(buckets_col, F.col(label_col).cast("double").alias("_y"))
+    buckets = F.col(buckets_col)
+    cells = F.transform(F.array_distinct(buckets), lambda b: F.struct(
+        b.alias("bucket"), F.size(F.filter(buckets, lambda x: x == b)).cast("double").alias("n")))
+    picked = train.select(cells.alias("_cells"), F.col(label_col).cast("double").alias("_y"))
     n = train_rows if train_rows is not None else picked.count()
     data = picked.persist()
     try:
@@ -78,10 +77,12 @@ def logreg_gd_fit(train: DataFrame, num_features: int = 1000, iterations: int =
         if n == 0:
             return w, steps
         for t in range(1, iterations + 1):
-            err = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin_expr(buckets_col, w))) - F.col("_y")
-            scored = data.select(buckets_col, err.alias("_err"))
-            grad_rows = (scored.select(F.explode(buckets_col).alias("bucket"), "_err")
-                         .groupBy("bucket").agg(F.sum("_err").alias("g"))).collect()
+            weights, _ = _weights_literal(w)
+            margin = F.aggregate("_cells", F.lit(0.0), lambda acc, c: acc + F.element_at(weights, c["bucket"] + 1) * c["n"])
+            err = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("_y")
+            scored = data.select("_cells", err.alias("_err"))
+            grad_rows = (scored.select(F.inline("_cells"), "_err")
+                         .groupBy("bucket").agg(F.sum(F.col("_err") * F.col("n")).alias("g"))).collect()
             g = np.zeros(num_features)
             for r in grad_rows:
                 g[r["bucket"]] = r["g"]
