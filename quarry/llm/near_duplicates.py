@@ -11,16 +11,12 @@ Texts that agree in all slots of a band are candidates.  A candidate counts only
 Jaccard similarity of the shingle sets reaches the threshold.  Texts with equal words are
 collapsed first, and a band's members are compared with one of them, never with each other:
 the work is in proportion to the members, and a group of copies of any size is spread out.
-Classes that share a band without a link yet are compared again.  The next leaders come from the
-smallest classes, so that a few texts beside a large group soon meet all of it.  All bands choose
-in the same few orders: bands with the same texts take the same leaders, and their comparisons are
-the same.  These turns end when no band holds two classes that could still meet, or after one
-without a new link.
-
-What is left in the second case are mostly looser variants of each other, and any two of them may
-still be similar enough.  They are compared through their rarest common shingle, which must come
+
+Bands may then still hold classes that never met: texts that resemble one leader, or none, but not
+each other's.  Those texts are compared exactly, through their rarest common shingle, which must come
 early in both texts for a similar pair, and by a bound from short bit patterns of their sets.  Neither
-test ever drops a pair that reaches the threshold, so no link between texts of a band is lost.
+test ever drops a pair that reaches the threshold, so no link between texts of a band is lost.  Texts
+of one class are never compared with each other, however many there are.
 """
 
 from __future__ import annotations
@@ -40,8 +36,6 @@ THRESHOLD = 0.8
 BANDS = 28
 BAND_SLOTS = 5
 TYPICAL_BYTES = 30.0
-#: Leaders that a band gets in each turn after the first.
-LEADERS = 8
 #: Longs in the bit pattern of a shingle set.
 PATTERN_LONGS = 8
 
@@ -162,14 +156,19 @@ def similar_pairs(sets: DataFrame, labels: DataFrame, threshold: float) -> DataF
              .select("id", "label", "size", "bits", "shingle.shingle", (F.col("n_shared") - F.col("at")).alias("room"))
              .where(F.col("room") >= threshold * F.col("size") - 1e-6))
     early = stored(early, "early")
-    x, y = early.alias("x"), early.alias("y")
+    # in each shingle's list, only texts outside its largest class look for partners
+    classes = early.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    early = stored(early.join(classes.select("shingle", "largest"), "shingle").withColumn(
+        "outside", F.col("label") != F.col("largest")), "early")
+    x, y = early.where("outside").alias("x"), early.alias("y")
     both = F.col("x.size") + F.col("y.size")
     differing = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(PATTERN_LONGS)), F.lit(0))
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
-                   & (F.col("x.label") != F.col("y.label"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
+                   & (~F.col("y.outside") | (F.col("x.id") < F.col("y.id")))
                    & (F.least("x.room", "y.room") >= threshold / (1 + threshold) * both - 1e-6)
                    & (differing <= (1 - threshold) / (1 + threshold) * both + 1e-6))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -199,45 +198,18 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                       .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
                       .select("a", "b", "x", "y").mapInArrow(_verify(threshold), "a long, b long"), "found")
 
-    # in the first turn every text is a class of its own, and the smallest id leads its band
-    placed = banded.withColumn("label", F.col("id"))
-    leaders = stored(banded.groupBy("band").agg(F.min("id").alias("leader"))
-                     .withColumn("leader_label", F.col("leader")), "leaders")
-    links = compared = None
-    while True:
-        pairs = (placed.join(leaders, "band").where("label != leader_label")
-                 .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = verified(pairs)
-        compared = pairs if compared is None else compared.union(pairs)
-        if links is not None and not found.limit(1).count():
-            left = stored(placed.select("id", "label").distinct(), "left")
-            found = verified(stored(similar_pairs(sets.join(left, "id", "left_semi"), left, threshold), "pairs"))
-            if found.limit(1).count():
-                labels = components(links.union(found))
-            break
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        # leaders have met all of their band and leave it; the next come from the band's smallest classes
-        orders = [F.lit((i * BASE % (1 << 64)) >> 1) for i in range(LEADERS)]
-        class_sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-        rest = (placed.drop("label")
-                .join(leaders.select("band", F.col("leader").alias("id")), ["band", "id"], "left_anti")
-                .join(labels.join(class_sizes, "label").withColumnRenamed("node", "id"), "id", "left")
-                .select("band", "id", F.coalesce("label", "id").alias("label"), F.coalesce("n", F.lit(1)).alias("n")))
-        lowest = [F.min(F.col("id").bitwiseXOR(order)).bitwiseXOR(order).alias(f"leader{i}")
-                  for i, order in enumerate(orders)]
-        smallest = [F.min(F.struct("n", F.col("label").bitwiseXOR(order).alias("place"), "label",
-                                   F.col(f"leader{i}").alias("leader"))) for i, order in enumerate(orders)]
-        leaders = stored(rest.groupBy("band", "label", "n").agg(*lowest)
-                         .groupBy("band").agg(F.count(F.lit(1)).alias("classes"), F.array(*smallest).alias("next"))
-                         .where("classes > 1").select("band", F.explode("next").alias("next"))
-                         .select("band", "next.leader", F.col("next.label").alias("leader_label")).distinct(), "leaders")
-        if not leaders.limit(1).count():
-            break
-        placed = stored(rest.drop("n").join(leaders, "band", "left_semi"), "bands")
+    # the smallest id of a band meets all others in it
+    leaders = banded.groupBy("band").agg(F.min("id").alias("leader"))
+    links = verified(stored(banded.join(leaders, "band").where("id != leader")
+                            .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "pairs"))
+    labels = components(links)
+    placed = stored(banded.join(labels.withColumnRenamed("node", "id"), "id", "left")
+                    .select("band", "id", F.coalesce("label", "id").alias("label")), "placed")
+    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    left = stored(placed.join(mixed.select("band"), "band", "left_semi").select("id", "label").distinct(), "left")
+    found = verified(stored(similar_pairs(sets.join(left, "id", "left_semi"), left, threshold), "pairs"))
+    if not found.isEmpty():
+        labels = components(links.union(found))
 
     classes = (members.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
                .select("id", F.coalesce("label", "first_id").alias("class_id")))

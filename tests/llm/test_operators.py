@@ -138,9 +138,8 @@ def test_drifting_copies_stay_linked_beside_a_similar_group(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == expected
 
 
-def test_similar_texts_are_linked_inside_a_looser_group(spark, monkeypatch):
+def test_similar_texts_are_linked_inside_a_looser_group(spark):
     """Made-up variants of one text, each with ten words of its own; only texts 2i and 2i + 1 share four of them."""
-    monkeypatch.setattr(near_duplicates, "LEADERS", 1)
     rng = random.Random(3)
     rows = []
     for i in range(200):
