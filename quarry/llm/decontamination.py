@@ -2,12 +2,16 @@
 
 A seed is a fixed mask over ten neighbouring words: it reads some of them and ignores the rest, so
 a passage still hits when ignored words were replaced.  Seeds of documents and benchmark items are
-joined by hash.  Around each hit the two texts are laid side by side, and the hit counts if enough
-words of the item are the same.  Everything runs as built-in expressions.
+joined by hash.  At each hit the two texts are laid side by side, and words of the item count where
+most of their neighbours are the same as well.  What different hits find is added up, so a passage
+with words put in between is found too.  Items shorter than a mask are looked for whole.
+Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,13 @@ from quarry.sources.tables import read_table
 MASKS = ("1101001011", "1011100101")
 MIN_SHARE = 0.5
 MIN_WORDS = 8
-#: Item seeds are broadcast up to this number (about 50 MB); more are joined by a shuffle.
+#: So many words of an item are an overlap, however long the item is.
+ENOUGH_WORDS = 20
+#: Shorter items say too little to be looked for.
+SHORTEST_ITEM = 5
+#: A word counts if at least half of the words up to this far from it are the same.
+NEIGHBOURS = 5
+#: Item seeds and hits are broadcast up to this number (about 50 MB); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -35,9 +45,9 @@ def _seeds(words: Column, mask: str) -> Column:
     return F.transform(places, lambda at: F.xxhash64(F.lit(mask), *(F.get(words, at + i) for i in read)))
 
 
-def _placed_seeds(df: DataFrame, keep: list[str]) -> DataFrame:
+def _placed_seeds(df: DataFrame, keep: list[str], masks: list[str]) -> DataFrame:
     """Columns ``keep`` with each place and seed of the column ``words``."""
-    seeds = df.select(*keep, F.explode(F.array(*(_seeds(F.col("words"), m) for m in MASKS))).alias("seeds"))
+    seeds = df.select(*keep, F.explode(F.array(*(_seeds(F.col("words"), m) for m in masks))).alias("seeds"))
     return seeds.select(*keep, F.posexplode("seeds").alias("at", "seed"))
 
 
@@ -46,31 +56,49 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     """Each document and benchmark item that share a passage.
 
     Columns ``id``, ``version`` (the text's hash, which tells rows with the same id apart),
-    ``item_id``, ``same_words`` and ``item_words``.  An overlap needs ``min_share`` of the item's
-    words, and eight of them, at the same distance from each other.  Items and texts of fewer than
-    ten words, null ones included, have no seed and never match.
+    ``item_id``, ``same_words`` and ``item_words``.  An overlap needs ENOUGH_WORDS of the item, or
+    ``min_share`` of it and MIN_WORDS at least.  An item shorter than a mask needs all its words in
+    a row; with fewer than SHORTEST_ITEM, like null ones, it never matches.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     items = stored(benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).distinct(), "items")
-    item_seeds = stored(_placed_seeds(items.withColumn("item", F.xxhash64("words")), ["item"])
-                        .withColumnRenamed("at", "item_at").distinct(), "item-seeds")
+    length = F.size("words")
+    sizes = items.where(length.between(SHORTEST_ITEM, len(MASKS[0]) - 1)).select(length).distinct().collect()
+    short = {size: "1" * size for size, in sizes}
+    named = items.withColumn("item", F.xxhash64("words"))
+    seeds = [_placed_seeds(named.where(length >= len(MASKS[0])), ["item"], list(MASKS)),
+             *(_placed_seeds(named.where(length == size), ["item"], [mask]) for size, mask in short.items())]
+    item_seeds = stored(reduce(DataFrame.union, seeds).withColumnRenamed("at", "item_at").distinct(), "item-seeds")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     hashed = docs.select("id", "version", word_hashes(F.col("text")).alias("words"))
-    hits = stored(_placed_seeds(hashed, ["id", "version"]).join(item_seeds, "seed")
+    hits = stored(_placed_seeds(hashed, ["id", "version"], [*MASKS, *short.values()]).join(item_seeds, "seed")
                   .select("id", "version", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "hits")
 
+    few = hits.count() <= BROADCAST_SEEDS
     hits = hits.join(items.withColumn("item", F.xxhash64("words")).withColumnRenamed("words", "item_hashes"), "item")
-    found = docs.join(hits.withColumnRenamed("id", "hit_id").withColumnRenamed("version", "hit_version"),
+    hits = hits.withColumnRenamed("id", "hit_id").withColumnRenamed("version", "hit_version").groupBy(
+        "hit_id", "hit_version", "item_id", "item_hashes").agg(F.collect_set("shift").alias("shifts"))
+    found = docs.join(F.broadcast(hits) if few else hits,
                       F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("version") == F.col("hit_version")))
     found = found.withColumn("words", word_hashes(F.col("text")))
-    places = F.sequence(F.greatest(F.lit(0), -F.col("shift")),
-                        F.least(F.size("item_hashes"), F.size("words") - F.col("shift")) - 1)
-    same = F.filter(places, lambda i: F.get("item_hashes", i) == F.get("words", i + F.col("shift")))
-    return (found.select("id", "version", "item_id", F.size(same).alias("same_words"),
-                         F.size("item_hashes").alias("item_words"))
-            .where((F.col("same_words") >= MIN_WORDS) & (F.col("same_words") >= min_share * F.col("item_words")))
-            .groupBy("id", "version", "item_id", "item_words").agg(F.max("same_words").alias("same_words")))
+    item = F.col("item_hashes")
+
+    def same(shift: Column) -> Column:
+        """Places of the item whose words the text has at this distance, in like company."""
+        first, last = F.greatest(F.lit(0), -shift), F.least(F.size(item), F.size("words") - shift) - 1
+        places = F.filter(F.sequence(first, last), lambda i: F.get(item, i) == F.get("words", i + shift))
+        around = lambda i: F.least(i + NEIGHBOURS, F.size(item) - 1) - F.greatest(i - NEIGHBOURS, F.lit(0)) + 1
+        in_company = lambda i, all_places: 2 * F.size(F.filter(all_places, lambda j: F.abs(j - i) <= NEIGHBOURS)) >= around(i)
+        # a list of one list, so that the places are found once and not again for each of them
+        return F.flatten(F.transform(F.array(places), lambda p: F.filter(p, lambda i: in_company(i, p))))
+
+    found = found.select("id", "version", "item_id", F.size(item).alias("item_words"),
+                         F.size(F.array_distinct(F.flatten(F.transform("shifts", same)))).alias("same_words"))
+    words = F.col("item_words")
+    needed = F.when(words < len(MASKS[0]), words).otherwise(
+        F.least(F.lit(ENOUGH_WORDS), F.greatest(F.lit(MIN_WORDS), min_share * words)))
+    return found.where(F.col("same_words") >= needed).distinct()
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

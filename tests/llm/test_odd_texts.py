@@ -70,3 +70,18 @@ def test_every_labelled_language_is_learned(spark):
     model = language.fit_language_model(docs, most_texts=700)
     found = language.predict_language(docs, model, ["lang"])
     assert found.where("lang = lang_pred").agg(F.countDistinct("lang")).first()[0] > 64
+
+
+def test_partial_interrupted_and_short_benchmark_passages(spark):
+    rng = random.Random(6)
+    filler = lambda n: " ".join(f"filler{rng.randint(0, 300)}" for _ in range(n))
+    item = [f"item{i}" for i in range(59)]
+    short = [f"brief{i}" for i in range(9)]
+    texts = {1: [filler(30), *item[17:42], filler(30)], 2: [*item[:20], "new", *item[20:40], "words", *item[40:]],
+             3: [filler(12), *short, filler(3)], 4: [*short[:8], filler(40)], 5: [filler(20), *item[5:15], filler(80)],
+             6: [filler(200)], 7: ["tiny words", filler(9)], 8: [" ".join(item) + " "] * 50}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short)), (3, "tiny words")], "item_id long, text string")
+    found = {(r.id, r.item_id): r.same_words for r in decontamination.benchmark_overlaps(docs, items).collect()}
+    assert set(found) == {(1, 1), (2, 1), (3, 2), (8, 1)}
+    assert found[1, 1] == 25 and found[2, 1] == found[8, 1] == 59 and found[3, 2] == 9
