@@ -1,7 +1,8 @@
 """Removal of passages that repeat across documents, by sliding runs of sentences.
 
-A sentence ends with a full stop, question or exclamation mark, or with its line; one of more
-than 25 words is cut every 25 words.  From each sentence, and up to each sentence, goes the
+A sentence ends with a full stop, question or exclamation mark, or with its line.  One of more than
+25 words is cut where its words say so, at the smallest hash of its surroundings, so that copies of
+a passage are cut alike wherever they start.  From each sentence, and up to each sentence, goes the
 shortest run that has two sentences and 20 words.  Every run is hashed and all runs are joined
 across the corpus.  Where a run has occurred before, by document id and place, all its sentences
 go.  Any repeated passage of two sentences and 20 words is therefore removed whole, but for the
@@ -22,10 +23,27 @@ from quarry.sources.tables import read_table
 RUN_SENTENCES = 2
 RUN_WORDS = 20
 LONGEST_SENTENCE = 25
+#: A cut is at the smallest hash of three words among as many places to each side.
+CUT_REACH = 4
 NO_ID = -(1 << 63)
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
+def content_cuts(block: Block, words: np.ndarray) -> np.ndarray:
+    """Which words of a block, given their hashes, may start a new piece of a long sentence."""
+    limits, rows = block.words[2], block.word_rows
+    n = len(words)
+    padded = np.append(words, np.zeros(2, np.uint64))
+    keys = mix(padded[:n] + mix(padded[1 : n + 1] + mix(padded[2 : n + 2])))
+    inside = np.arange(n) + 2 < limits[1:][rows]  # the three words are of one text
+    cut = inside.copy()
+    for back in range(1, CUT_REACH + 1):
+        same = (rows[back:] == rows[:-back]) & inside[back:] & inside[:-back]
+        cut[back:] &= ~same | (keys[back:] < keys[:-back])  # the first of equals
+        cut[:-back] &= ~same | (keys[:-back] <= keys[back:])
+    return cut
+
+
 class Sentences:
     """The sentences of a block and every run of them that is compared."""
 
@@ -36,6 +54,9 @@ class Sentences:
         last = _ENDS[block.data[ends - 1]] | np.append(lines[starts[1:]] > lines[ends[:-1]], True)[:n]
         last[limits[1:][limits[1:] > 0] - 1] = True
         first = np.append(True, last[:-1])[:n]
+        words = block.hashes(starts, ends)
+        lengths = np.diff(np.append(np.flatnonzero(first), n))
+        first |= np.repeat(lengths > LONGEST_SENTENCE, lengths) & content_cuts(block, words)
         place = np.arange(n) - np.maximum.accumulate(np.where(first, np.arange(n), 0))
         first |= place % LONGEST_SENTENCE == 0
         #: index of each sentence's first word, with the number of words at the end
@@ -54,7 +75,7 @@ class Sentences:
         self.first, self.end = runs // size, runs % size
         self.rows = rows[self.first]
         up, down = powers(n + 1)
-        total = np.append(np.uint64(0), np.cumsum(block.hashes(starts, ends) * up[:n]))
+        total = np.append(np.uint64(0), np.cumsum(words * up[:n]))
         a, b = self.words[self.first], self.words[self.end]
         self.hashes = mix((total[b] - total[a]) * down[a])
 

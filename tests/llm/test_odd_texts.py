@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, language, near_duplicates, personal_data, quality
+from quarry.llm import decontamination, language, near_duplicates, personal_data, quality, sentence_dedup
 from quarry.llm.bytetext import Block
 
 
@@ -85,3 +85,20 @@ def test_partial_interrupted_and_short_benchmark_passages(spark):
     found = {(r.id, r.item_id): r.same_words for r in decontamination.benchmark_overlaps(docs, items).collect()}
     assert set(found) == {(1, 1), (2, 1), (3, 2), (8, 1)}
     assert found[1, 1] == 25 and found[2, 1] == found[8, 1] == 59 and found[3, 2] == 9
+
+
+def test_passages_without_marks_go_wherever_they_start(spark):
+    """Every window of 50 words that an earlier text holds loses most of its words; other texts stay whole."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 7)))
+    passages = [[word() for _ in range(60)] for _ in range(40)]
+    texts = [[word() for _ in range(rng.randint(0, 40))] + p + [word() for _ in range(rng.randint(0, 40))]
+             for _ in range(2) for p in passages]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.kept_columns.doc_id: set(r.text.split())
+            for r in sentence_dedup.remove_repeated_sentences(docs, ["doc_id"]).collect()}
+    assert all(left[i] == set(texts[i]) for i in range(40))
+    gone = [sum(w not in left[40 + i] for w in p) for i, p in enumerate(passages)]
+    assert min(gone) >= 20 and sum(gone) > 0.6 * 60 * len(passages)
+    own = [w for i in range(40, 80) for w in set(texts[i]) - set(passages[i - 40]) if w not in left[i]]
+    assert len(own) < 5 * 40  # at most the edge of a piece

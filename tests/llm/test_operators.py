@@ -17,6 +17,7 @@ import corpus_pipeline
 from quarry.llm import archive, decontamination, language, mixing, near_duplicates, personal_data, quality
 from quarry.llm import scoring, sentence_dedup, suffix_dedup
 from quarry.llm.attention import AttentionModel, VOCABULARY
+from quarry.llm.bytetext import Block
 from quarry.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, label string"
@@ -55,12 +56,28 @@ def _sentences(text: str | None) -> list[list[str]]:
     for line in (text or "").split("\n"):
         for word in re.findall(r"[^\x20\x09-\x0D]+", line):
             now.append(word)
-            if word[-1] in ".!?" or len(now) == sentence_dedup.LONGEST_SENTENCE:
+            if word[-1] in ".!?":
                 out.append(now)
                 now = []
         if now:
             out.append(now)
             now = []
+    return [piece for sentence in out for piece in _pieces(sentence, text)]
+
+
+def _pieces(sentence: list[str], text: str) -> list[list[str]]:
+    """A long sentence cut where the whole text's words say so, and else after 25 words."""
+    if len(sentence) <= sentence_dedup.LONGEST_SENTENCE:
+        return [sentence]
+    block = Block(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    at = next(i for i in range(len(words)) if words[i : i + len(sentence)] == sentence)
+    cuts = sentence_dedup.content_cuts(block, block.hashes(*block.words[:2]))[at : at + len(sentence)]
+    out: list[list[str]] = []
+    for word, cut in zip(sentence, cuts, strict=True):
+        if not out or cut or len(out[-1]) == sentence_dedup.LONGEST_SENTENCE:
+            out.append([])
+        out[-1].append(word)
     return out
 
 
