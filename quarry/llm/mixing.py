@@ -9,17 +9,40 @@ its own hash: the expected tokens have the target shares, and every run draws th
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import RunTables
 from quarry.sources.tables import read_table
 
 REST = "other"
 
+
+@dataclass(frozen=True)
+class Tempered:
+    """Targets that follow from the data: a level with n tokens gets a share in proportion to ``n ** power``.
+
+    No level gets more than ``most``.  Levels with less than a part ``least`` of all tokens stay
+    together as one, so there are at most ``1 / least`` targets."""
+
+    power: float = 0.7
+    least: float = 0.01
+    most: float = 0.2
+
+    def shares(self, tokens: DataFrame, level: str) -> dict[str, float]:
+        """The share of each large level; ``tokens`` has rows of ``level`` and ``n_tokens``."""
+        tokens = tokens.groupBy(level).agg(F.sum("n_tokens").cast("double").alias("n"))
+        total, weights = tokens.agg(F.sum("n"), F.sum(F.col("n") ** self.power)).first()
+        large = tokens.where(F.col(level).isNotNull() & (F.col("n") > 0) & (F.col("n") >= self.least * (total or 0)))
+        return {name: min(self.most, n**self.power / weights) for name, n in sorted(map(tuple, large.collect()))}
+
+
 # Shares of tokens; what they leave goes to all levels that aren't listed.
 TARGETS = {
-    "source": {"src0": 0.2},
+    "source": Tempered(),
     "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.1},
     "topic": {"prose": 0.9, "table": 0.03, "notice": 0.02},
 }
@@ -65,7 +88,7 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], share: float = 1.0, tole
     return np.divide(fitted, tokens, out=np.zeros_like(fitted), where=tokens > 0)
 
 
-def mix_documents(docs: DataFrame, keep: list[str], targets: dict[str, dict[str, float]], columns: dict[str, Column],
+def mix_documents(docs: DataFrame, keep: list[str], targets: dict[str, dict[str, float] | Tempered], columns: dict[str, Column],
                   share: float = SHARE, doc_id: str = "doc_id", text: str = "text", seed: int = 17) -> DataFrame:
     """``kept_columns`` of every document with its levels, tokens, ``probability`` and ``sampled``.
 
@@ -73,14 +96,19 @@ def mix_documents(docs: DataFrame, keep: list[str], targets: dict[str, dict[str,
     one level, so the table of combinations is as small as the targets, whatever the data.  Rows that repeat an id are drawn together; a text without words,
     null ones included, has no tokens and the probability of its combination.
     """
-    axes = {name: [*shares, REST] for name, shares in targets.items()}
-    level = lambda name: F.when(columns[name].isin(axes[name][:-1]), columns[name]).otherwise(REST)
     measured = docs.select(F.struct(*keep).alias("kept_columns"), F.col(doc_id).alias("draw_id"),
-                           *(level(name).alias(name) for name in axes),
+                           *(columns[name].alias(name) for name in targets),
                            F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("n_tokens"))
+    tables = RunTables(docs.sparkSession, "mixture")
+    counts = tables.store(measured.groupBy(*targets).agg(F.sum("n_tokens").alias("n_tokens")), "counts")
+    targets = {name: x.shares(counts, name) if isinstance(x, Tempered) else x for name, x in targets.items()}
+    axes = {name: [*shares, REST] for name, shares in targets.items()}
+    in_levels = {name: F.when(F.col(name).isin(levels[:-1]), F.col(name)).otherwise(REST) for name, levels in axes.items()}
     tokens = np.zeros([len(levels) for levels in axes.values()])
-    for *cell, n in measured.groupBy(*axes).agg(F.sum("n_tokens")).collect():
+    for *cell, n in counts.withColumns(in_levels).groupBy(*axes).agg(F.sum("n_tokens")).collect():
         tokens[tuple(levels.index(x) for levels, x in zip(axes.values(), cell, strict=True))] = n
+    tables.remove("counts")
+    measured = measured.withColumns(in_levels)
     shares = [np.array([*x.values(), max(0.0, 1 - sum(x.values()))]) for x in targets.values()]
     factors = np.where(tokens > 0, rake(tokens, shares, share), share)
     place = F.lit(0)

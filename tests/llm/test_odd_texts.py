@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, language, near_duplicates, personal_data, quality, sentence_dedup
+from quarry.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, sentence_dedup
 from quarry.llm.bytetext import Block
 
 
@@ -102,3 +102,18 @@ def test_passages_without_marks_go_wherever_they_start(spark):
     assert min(gone) >= 20 and sum(gone) > 0.6 * 60 * len(passages)
     own = [w for i in range(40, 80) for w in set(texts[i]) - set(passages[i - 40]) if w not in left[i]]
     assert len(own) < 5 * 40  # at most the edge of a piece
+
+
+def test_every_large_source_gets_its_share_whatever_its_name(spark):
+    sizes = {"vast": 6000, "big": 1500, "mid": 1500, "small": 600, **{f"tiny{i}": 3 for i in range(30)}, None: 20}
+    rows = [(i, "word " * 5, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(docs, ["doc_id"], {"source": mixing.Tempered(power=0.5, most=0.3)}, {"source": F.col("source")}, share=0.2)
+    drawn = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("probability")).alias("n")).collect()}
+    weights = {s: n**0.5 for s, n in sizes.items()}
+    expected = {s: min(0.3, weights[s] / sum(weights.values())) for s in ("vast", "big", "mid", "small")}
+    assert set(drawn) == {*expected, "other"}
+    total = sum(drawn.values())
+    # what the few tokens of the rest can't give goes to no one
+    assert drawn["vast"] / drawn["small"] == pytest.approx(expected["vast"] / expected["small"], rel=0.01)
+    assert drawn["big"] == pytest.approx(drawn["mid"]) and total <= 0.2 * 5 * len(rows) * 1.001
