@@ -143,3 +143,11 @@ def test_unknown_ids_drop_out_of_predictions(spark):
     assert got == [(1, 1, 11.0)]
     actual = spark.createDataFrame([(1, 1, 10.0)], "user_id long, movie_id long, rating double")
     assert join_predictions(als_predict(pairs, uf, itf), actual).first().rating == 10.0
+
+
+def test_lloyd_tasks_return_one_row_for_each_centre(spark):
+    """Points are added up within the tasks, ties going to the lower centre."""
+    from quarry.operators.clustering import _cluster_sums
+    points = spark.createDataFrame([(0.0, 0.0, 3), (1.0, 0.0, 2), (2.0, 0.0, 1), (9.0, 9.0, 4)], "lat double, lon double, _w long")
+    sums = _cluster_sums(points.repartition(3), [(0.0, 0.0), (2.0, 0.0), (50.0, 50.0), (9.0, 8.0)], ["lat", "lon"])
+    assert sorted(map(tuple, sums.collect())) == [(0, 2.0, 0.0, 5), (1, 2.0, 0.0, 1), (3, 36.0, 36.0, 4)]
