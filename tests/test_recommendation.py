@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_by_group
-from quarry.operators.recommendation import recommend
+from quarry.operators.recommendation import als_fit, block_count, recommend
 
 
 def _model(seed: int = 1, users: int = 90, items: int = 70, rank: int = 3):
@@ -60,3 +60,13 @@ def test_a_large_group_sends_few_rows_to_its_task(spark):
     assert [r.id for r in top.orderBy("rank").collect()] == [r.id for r in df.orderBy("x").limit(5).collect()]
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") == 2  # before and after the shuffle
+
+
+def test_blocks_of_a_fit_follow_the_ratings(spark):
+    """A fit of few ratings takes few tasks, however many partitions other shuffles have."""
+    rows = spark.range(900).select((F.col("id") % 30).alias("user_id"), F.floor(F.col("id") / 30).alias("movie_id"),
+                                   (F.col("id") % 5 + 1).cast("double").alias("rating"))
+    model = als_fit(rows, 2, 2, 0.1)
+    assert model.userFactors.rdd.getNumPartitions() == 1
+    assert model.userFactors.count() == 30
+    assert [block_count(n) for n in (0, 10_000, 1_500_000, 15_000_000)] == [1, 1, 12, 38]
