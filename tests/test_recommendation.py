@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_by_group
 from quarry.operators.recommendation import als_fit, block_count, recommend
+from quarry.plans import ratings
 
 
 def _model(seed: int = 1, users: int = 90, items: int = 70, rank: int = 3):
@@ -70,3 +71,12 @@ def test_blocks_of_a_fit_follow_the_ratings(spark):
     assert model.userFactors.rdd.getNumPartitions() == 1
     assert model.userFactors.count() == 30
     assert [block_count(n) for n in (0, 10_000, 1_500_000, 15_000_000)] == [1, 1, 12, 38]
+
+
+def test_a_fit_reads_the_cleaned_ratings_once(spark, sf0001, monkeypatch):
+    cached = []
+    fit = ratings.als_fit
+    monkeypatch.setattr(ratings, "als_fit", lambda df, **kw: cached.append(df.is_cached) or fit(df, **kw))
+    factors = ratings.als_fit_factors(spark, sf0001)
+    assert cached == [True]
+    assert factors.groupBy("kind", "id").count().where("count > 1").count() == 0
