@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_by_group
-from quarry.operators.recommendation import als_fit, block_count, recommend
+from quarry.operators import recommendation
+from quarry.operators.recommendation import als_fit, als_grid_search, block_count, recommend
 from quarry.plans import ratings
 
 
@@ -80,3 +83,20 @@ def test_a_fit_reads_the_cleaned_ratings_once(spark, sf0001, monkeypatch):
     factors = ratings.als_fit_factors(spark, sf0001)
     assert cached == [True]
     assert factors.groupBy("kind", "id").count().where("count > 1").count() == 0
+
+
+def test_fits_of_a_grid_run_at_once_and_share_their_blocks(spark, monkeypatch):
+    rows = spark.range(400).select((F.col("id") % 20).alias("user_id"), F.floor(F.col("id") / 20).alias("movie_id"),
+                                   (F.col("id") % 5 + 1).cast("double").alias("rating"))
+    together, blocks = Barrier(8, timeout=60), []
+
+    def fit(*args, num_blocks):
+        together.wait()
+        blocks.append(num_blocks)
+        return als_fit(*args, num_blocks=num_blocks)
+
+    monkeypatch.setattr(recommendation, "als_fit", fit)
+    monkeypatch.setattr(recommendation, "block_count", lambda n: 12)
+    found, best = als_grid_search(rows, rows, [(2, reg, n) for reg in (0.1, 0.2, 0.5, 1.0) for n in (1, 2)])
+    assert blocks == [2] * 8
+    assert [r["scored"] for r in found] == [400] * 8 and best is not None
