@@ -100,3 +100,17 @@ def test_fits_of_a_grid_run_at_once_and_share_their_blocks(spark, monkeypatch):
     found, best = als_grid_search(rows, rows, [(2, reg, n) for reg in (0.1, 0.2, 0.5, 1.0) for n in (1, 2)])
     assert blocks == [2] * 8
     assert [r["scored"] for r in found] == [400] * 8 and best is not None
+
+
+def test_a_grid_reads_few_ratings_in_few_tasks(spark, sf0001, monkeypatch):
+    parts = []
+    search = ratings.als_grid_search
+    monkeypatch.setattr(ratings, "als_grid_search", lambda train, validation, *_: parts.append(
+        train.rdd.getNumPartitions()) or search(train, validation, [(2, 1.0, 1)]))
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        assert ratings.rating_model_grid(spark, sf0001).count() == 1
+        assert ratings.rating_model_test_rmse(spark, sf0001).first().test > 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(parts) == 2 and max(parts) <= 8
