@@ -259,9 +259,12 @@ def test_archive_round_trip(spark, scratch_dir):
     assert {i: bytes(r.payload).decode() for i, r in full.items()} == {i: h or "" for i, _, h in rows}
     assert {i: r.refers_to for i, r in full.items() if r.record_type == "revisit"} == {1: 7, 3: 7}
     assert headers.where("header like 'WARC/1.1\r\n%Content-Length: %\r\n\r\n'").count() == 7 or headers.count() == 7
-    record = gzip.decompress(open(next(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".gz")), "rb").read())
-    with pytest.raises(ValueError):
-        list(archive.parse_records(io.BytesIO(record.replace(b"sha256:", b"sha256:0", 1).replace(b"response", b"response", 1))))
+    parts = [os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".gz")]
+    records = b"".join(gzip.decompress(open(part, "rb").read()) for part in parts)
+    assert len(list(archive.parse_records(io.BytesIO(records)))) == 7
+    # deliberately damaged for the test: no digest fits its payload any more
+    with pytest.raises(ValueError, match="doesn't match its digest"):
+        list(archive.parse_records(io.BytesIO(records.replace(b"sha256:", b"sha256:0"))))
 
 
 def test_raking_meets_all_marginals():
