@@ -316,6 +316,19 @@ def test_base_scores_are_exact_and_the_model_learns(spark, docs, empty):
     assert scoring.score_documents(empty, "true", path).count() == 0
 
 
+@pytest.mark.parametrize("few_words", [0, scoring.FEW_WORDS])
+def test_the_language_model_learns_from_every_text(spark, monkeypatch, few_words):
+    """Long texts (made up for the test) teach the order of their words, which counts can't hold."""
+    monkeypatch.setattr(scoring, "FEW_WORDS", few_words)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], scoring.VOCABULARY_FILE)
+    cycle = "one two three four five six seven eight "
+    rows = [(i, cycle[4 * (i % 2):] + cycle * 1500) for i in range(40)] + [(40, cycle * 20)]
+    found = {r.id: r for r in scoring.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(2), "doc_id < 40", path).collect()}
+    assert len(found) == 41 and not found[40].training
+    assert found[40].score > 0.8 * found[40].base_score
+
+
 def test_attention_uses_the_context_and_sums_to_one():
     rng = np.random.default_rng(0)
     tokens = np.tile(np.arange(2, 12), 400)  # each token follows from the one before
