@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_by_group
 from quarry.operators import recommendation
-from quarry.operators.recommendation import als_fit, als_grid_search, block_count, recommend
+from quarry.operators.recommendation import als_fit, als_grid_search, block_count, recommend, similar_items
 from quarry.plans import ratings
 
 
@@ -114,3 +114,38 @@ def test_a_grid_reads_few_ratings_in_few_tasks(spark, sf0001, monkeypatch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert len(parts) == 2 and max(parts) <= 8
+
+
+def _ratings():
+    """Invented ratings: two users rated nearly everything, most a few movies, and one movie has a user of its own."""
+    rng = np.random.default_rng(4)
+    pairs = {(int(a), int(b)) for a, b in zip(rng.integers(0, 200, 900), rng.integers(0, 150, 900))}
+    pairs |= {(u, m) for u in (500, 501) for m in range(140)} | {(900, 999)}
+    return [(u, m, float(rng.integers(1, 11)) / 2) for u, m in sorted(pairs)]
+
+
+@pytest.mark.parametrize("ratings_per_cell, places", [(50, 1 << 8), (1 << 20, 1 << 20)])
+def test_similar_items_equal_a_full_multiplication(spark, monkeypatch, ratings_per_cell, places):
+    monkeypatch.setattr(recommendation, "PLACES_AT_ONCE", places)
+    rows = _ratings()
+    table = np.zeros((1000, 1000))
+    for u, m, r in rows:
+        table[u, m] = r
+    norms = np.sqrt((table**2).sum(axis=0))
+    products, common = table.T @ table, (table > 0).T.astype(int) @ (table > 0)
+    expected = []
+    for a in np.flatnonzero(norms):
+        near = [(-round(products[a, b] / norms[a] / norms[b], 9), b) for b in np.flatnonzero(common[a]) if b != a]
+        expected += [(a, rank, b, common[a, b], -score) for rank, (score, b) in enumerate(sorted(near)[:10], 1)]
+    got = sorted(tuple(r) for r in similar_items(
+        spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), 10, ratings_per_cell).collect())
+    assert [r[:4] for r in got] == [e[:4] for e in expected]
+    assert [r[4] for r in got] == pytest.approx([e[4] for e in expected])
+
+
+def test_similar_items_make_no_row_for_each_pair(spark):
+    """A user with many movies has many pairs of them; these are added up within the cells."""
+    rows = spark.createDataFrame(_ratings(), "user_id long, movie_id long, rating double")
+    plan = similar_items(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and plan.count("Join") == 1
+    assert similar_items(rows.limit(0)).count() == 0
