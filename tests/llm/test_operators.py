@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,18 @@ def test_repeated_strings_go(docs, monkeypatch, crowded, keep_first):
         assert kept[doc_id] == np.frombuffer(text, np.uint8)[~gone].tobytes(), doc_id
 
 
+def test_anchors_are_put_into_suffix_order_a_few_at_a_time():
+    """Pieces of 60 anchors, two each, made up for the test: 60 KB of text are not sorted as one."""
+    rng = np.random.default_rng(2)
+    bodies = [bytes(rng.integers(97, 123, 500, np.uint8)) for _ in range(60)]
+    rows = [{"anchor": i, "content": j, "n_strings": 101 + j, "body": body + b"x" * j}
+            for i, body in enumerate(bodies) for j in range(2)]
+    found = list(suffix_dedup._compare(400, False)(iter([pa.RecordBatch.from_pylist(rows)])))
+    assert len(found) > 1 and sum(batch.num_rows for batch in found) == len(rows)
+    assert [r["anchor"] for batch in found for r in batch.to_pylist()] == [r["anchor"] for r in rows]
+    assert all(r["ranges"] == [{"from": 0, "to": 500}] for batch in found for r in batch.to_pylist())
+
+
 def test_near_duplicates_match_the_exact_similarity(docs, empty):
     got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
     assert got[50] == got[51] == got[52] == 50
